@@ -108,3 +108,44 @@ def with_running(
         out = out.withColumn(name, F.col(f"{c}_off") + F.sum(F.col(c)).over(upto))
     drop = [_B, "_n_off", *ind.values(), *[f"{c}_off" for c in ind.values()]]
     return out.drop(*drop)
+
+
+def with_running_max(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    value: Column,
+    name: str,
+    bucket_micros: int = MICROS_PER_HOUR,
+) -> DataFrame:
+    """Add ``name`` = the maximum of ``value`` over the key's rows up to and including this one.
+
+    ``value`` may be NULL (ignored), e.g. ``when(status == 'maintenance', time)``
+    gives the latest maintenance time seen so far.
+    """
+    d = _bucketed(df, keys, order, bucket_micros, False).withColumn("_rmax_v", value)
+    per_bucket = d.groupBy(*keys, _B).agg(F.max("_rmax_v").alias("_rmax_b"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, _B, F.max("_rmax_b").over(before).alias("_rmax_c"))
+    upto = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = d.join(carry, [*keys, _B], "left").withColumn(
+        name, F.greatest(F.max("_rmax_v").over(upto), F.col("_rmax_c"))
+    )
+    return out.drop(_B, "_rmax_v", "_rmax_c")
+
+
+def with_halo(df: DataFrame, order_micros: str, reach_micros: int, bucket_micros: int) -> DataFrame:
+    """Copy each row into every time bucket its value can reach, for range windows.
+
+    A row at ``x`` lands in its home bucket and in each later bucket that
+    overlaps ``[x, x + reach]``; ``_own`` marks the home copy. A window
+    partitioned by ``(key, _hb)`` with a frame no wider than ``reach`` then sees
+    every row it needs, and keeping ``_own`` rows gives each row once. Copies
+    per row are ``1 + ceil(reach / bucket)``, and each task holds one key-bucket.
+    """
+    m = F.col(order_micros)
+    home = F.floor(m / F.lit(bucket_micros)).cast("long")
+    last = F.floor((m + F.lit(reach_micros)) / F.lit(bucket_micros)).cast("long")
+    return df.withColumn("_home", home).withColumn("_hb", F.explode(F.sequence(home, last))).withColumn(
+        "_own", F.col("_hb") == F.col("_home")
+    ).drop("_home")

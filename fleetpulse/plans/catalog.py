@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import reports
+from fleetpulse.plans import alerting, reports
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -41,6 +41,17 @@ JOBS = {
     "silent_devices": reports.silent_devices,
     "monitoring_health": reports.monitoring_health,
     "device_snapshot": reports.device_snapshot,
+    "derived_rule_inputs": alerting.derived_rule_inputs,
+    "alert_candidates": alerting.alert_candidates,
+    "rule_config_candidates": alerting.rule_config_candidates,
+    "rule_backtest": alerting.rule_backtest,
+    "alert_generation": alerting.alert_generation,
+    "list_alerts": alerting.list_alerts,
+    "alert_update_merge": alerting.alert_update_merge,
+    "alert_stats": alerting.alert_stats,
+    "recent_alerts": alerting.recent_alerts,
+    "notification_routing": alerting.notification_routing,
+    "notification_outbox": alerting.notification_outbox,
 }
 
 
