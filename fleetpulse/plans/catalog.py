@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import alerting, reports
+from fleetpulse.plans import alerting, ingest, reports
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -52,6 +52,12 @@ JOBS = {
     "recent_alerts": alerting.recent_alerts,
     "notification_routing": alerting.notification_routing,
     "notification_outbox": alerting.notification_outbox,
+    "parse_payloads": ingest.parse_payloads,
+    "validate_payloads": ingest.validate_payloads,
+    "telemetry_ingest_batch": ingest.telemetry_ingest_batch,
+    "ingest_report": ingest.ingest_report,
+    "curate_readings": ingest.curate_readings,
+    "telemetry_retention": ingest.telemetry_retention,
 }
 
 
