@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import alerting, ingest, reports
+from fleetpulse.plans import alerting, ingest, registry, reports
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -58,6 +58,17 @@ JOBS = {
     "ingest_report": ingest.ingest_report,
     "curate_readings": ingest.curate_readings,
     "telemetry_retention": ingest.telemetry_retention,
+    "validate_devices": registry.validate_devices,
+    "device_batch_check": registry.device_batch_check,
+    "device_import": registry.device_import,
+    "register_devices": registry.register_devices,
+    "update_devices": registry.update_devices,
+    "delete_devices": registry.delete_devices,
+    "search_devices": registry.search_devices,
+    "lookup_devices": registry.lookup_devices,
+    "sync_device_status": registry.sync_device_status,
+    "mark_for_maintenance": registry.mark_for_maintenance,
+    "filter_devices": registry.filter_devices,
 }
 
 
