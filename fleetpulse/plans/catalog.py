@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import alerting, ingest, registry, reports
+from fleetpulse.plans import alerting, ingest, monitoring, registry, reports
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -69,6 +69,16 @@ JOBS = {
     "sync_device_status": registry.sync_device_status,
     "mark_for_maintenance": registry.mark_for_maintenance,
     "filter_devices": registry.filter_devices,
+    "event_rates": monitoring.event_rates,
+    "alert_rates": monitoring.alert_rates,
+    "request_rates": monitoring.request_rates,
+    "latency_quantiles": monitoring.latency_quantiles,
+    "latency_quantiles_approx": monitoring.latency_quantiles_approx,
+    "status_counts_over_time": monitoring.status_counts_over_time,
+    "counter_rates": monitoring.counter_rates,
+    "cpu_busy_percent": monitoring.cpu_busy_percent,
+    "gauge_ratios": monitoring.gauge_ratios,
+    "sustained_breaches": monitoring.sustained_breaches,
 }
 
 

@@ -28,17 +28,17 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if isinstance(v, dict):
-        if all(isinstance(k, str) for k in v) and not _is_map(v):
-            return tuple(_norm(x) for x in v.values())
+    if isinstance(v, MapValue):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
-def _is_map(d) -> bool:
-    return getattr(d, "_is_map", False)
+class MapValue(dict):
+    """A dict that came from a MAP column (compared as a key-sorted set of entries)."""
 
 
 def spark_rows(df):
@@ -56,7 +56,7 @@ def _row_value(x):
     if isinstance(x, list):
         return [_row_value(y) for y in x]
     if isinstance(x, dict):
-        return {k: _row_value(y) for k, y in x.items()}
+        return MapValue({k: _row_value(y) for k, y in x.items()})
     return x
 
 
@@ -69,7 +69,11 @@ def duckdb_rows(root: str, sql: str):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
-    return cols, [tuple(_norm(x) for x in r) for r in rows]
+    is_map = [str(d[1]).upper().startswith("MAP") for d in con.description]
+    out = []
+    for r in rows:
+        out.append(tuple(_norm(MapValue(x) if m and isinstance(x, dict) else x) for x, m in zip(r, is_map)))
+    return cols, out
 
 
 def sort_key(row):
