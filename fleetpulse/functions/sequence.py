@@ -149,3 +149,19 @@ def with_halo(df: DataFrame, order_micros: str, reach_micros: int, bucket_micros
     return df.withColumn("_home", home).withColumn("_hb", F.explode(F.sequence(home, last))).withColumn(
         "_own", F.col("_hb") == F.col("_home")
     ).drop("_home")
+
+
+def global_index(df: DataFrame, order: str, tiebreak: list[str], name: str = "row_index", bucket_micros: int = MICROS_PER_HOUR * 24) -> DataFrame:
+    """Add a 0-based index over all rows ordered by ``order`` then ``tiebreak``.
+
+    Rows are numbered inside time buckets and shifted by the row counts of
+    earlier buckets, so no single task sorts the whole table; only the
+    per-bucket counts (one row per bucket) pass through one ordered window.
+    """
+    d = df.withColumn(_B, bucket_index(order, bucket_micros)).repartition(_B)
+    counts = d.groupBy(_B).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        _B, F.coalesce(F.sum("_n").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    )
+    inner = F.row_number().over(Window.partitionBy(_B).orderBy(order, *tiebreak)) - 1
+    return d.join(F.broadcast(offsets), _B).withColumn(name, (F.col("_off") + inner).cast("long")).drop(_B, "_off")

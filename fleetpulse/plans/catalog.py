@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import alerting, ingest, monitoring, registry, reports
+from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -79,6 +79,27 @@ JOBS = {
     "cpu_busy_percent": monitoring.cpu_busy_percent,
     "gauge_ratios": monitoring.gauge_ratios,
     "sustained_breaches": monitoring.sustained_breaches,
+    "failure_labels": prediction.failure_labels,
+    "training_samples": prediction.training_samples,
+    "class_balance": prediction.class_balance,
+    "time_split": prediction.time_split,
+    "standardize_features": prediction.standardize_features,
+    "train_failure_model": prediction.train_failure_model,
+    "cross_validate_model": prediction.cross_validate_model,
+    "tune_failure_model": prediction.tune_failure_model,
+    "failure_model_training": prediction.failure_model_training,
+    "ranking_metrics": prediction.ranking_metrics,
+    "classification_report": prediction.classification_report,
+    "feature_window": prediction.feature_window,
+    "device_features": prediction.device_features,
+    "score_devices": prediction.score_devices,
+    "failure_scoring": prediction.failure_scoring,
+    "risk_bands": prediction.risk_bands,
+    "risk_factors": prediction.risk_factors,
+    "high_risk_devices": prediction.high_risk_devices,
+    "prediction_summary": prediction.prediction_summary,
+    "risk_alerts": prediction.risk_alerts,
+    "prediction_refresh": prediction.prediction_refresh,
 }
 
 
