@@ -10,6 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports
+from fleetpulse.streaming import jobs as streaming
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -100,6 +101,13 @@ JOBS = {
     "prediction_summary": prediction.prediction_summary,
     "risk_alerts": prediction.risk_alerts,
     "prediction_refresh": prediction.prediction_refresh,
+    "stream_latest": streaming.stream_latest,
+    "stream_recent_readings": streaming.stream_recent_readings,
+    "stream_status_changes": streaming.stream_status_changes,
+    "event_rates_stream": streaming.event_rates_stream,
+    "request_rates_stream": streaming.request_rates_stream,
+    "telemetry_ingest_stream": streaming.telemetry_ingest_stream,
+    "stream_silence": streaming.stream_silence,
 }
 
 
