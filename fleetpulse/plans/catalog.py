@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports
+from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports, write_path
 from fleetpulse.streaming import jobs as streaming
 
 JOBS = {
@@ -108,6 +108,7 @@ JOBS = {
     "request_rates_stream": streaming.request_rates_stream,
     "telemetry_ingest_stream": streaming.telemetry_ingest_stream,
     "stream_silence": streaming.stream_silence,
+    "ingest_and_alert": write_path.ingest_and_alert,
 }
 
 
