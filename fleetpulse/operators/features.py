@@ -105,29 +105,99 @@ def feature_window(tel: DataFrame, ids: DataFrame, as_of, hours: float = 24, cap
     return ranked.filter(F.col("rank") <= cap).select("atm_id", F.col("rank").cast("int").alias("rank"), *WINDOW_COLUMNS)
 
 
-def _history_features(h: Callable[[Column], Column], a: Callable[[Column], Column]) -> list[Column]:
-    """The 21 history features; ``h`` restricts a column to history rows, ``a`` finishes an aggregate."""
+class _Agg:
+    """How history aggregates are finished: per-group aggregates or range-window frames."""
+
+    def cnt(self, e: Column) -> Column:
+        raise NotImplementedError
+
+    def tot(self, e: Column) -> Column:
+        raise NotImplementedError
+
+    def ext(self, fn, e: Column) -> Column:
+        raise NotImplementedError
+
+    def std(self, e: Column) -> Column:
+        raise NotImplementedError
+
+
+class _GroupAgg(_Agg):
+    """Aggregates over the rows of a group where ``hist`` holds."""
+
+    def __init__(self, hist: Column):
+        self.hist = hist
+
+    def cnt(self, e):
+        return F.count(F.when(self.hist, e))
+
+    def tot(self, e):
+        return F.sum(F.when(self.hist, e))
+
+    def ext(self, fn, e):
+        return fn(F.when(self.hist, e))
+
+    def std(self, e):
+        return F.stddev_samp(F.when(self.hist, e))
+
+
+class _FrameAgg(_Agg):
+    """Aggregates over ``[t - span, t)`` of an ordered window partition.
+
+    Counts and sums are differences of two frames that start at the
+    partition's first row, which Spark extends incrementally; only minima
+    and maxima use the sliding frame. The standard deviation comes from the
+    count, sum and sum of squares.
+    """
+
+    def __init__(self, part: Window, span: int):
+        self.now = part.rangeBetween(Window.unboundedPreceding, -1)
+        self.old = part.rangeBetween(Window.unboundedPreceding, -span - 1)
+        self.slide = part.rangeBetween(-span, -1)
+
+    def _diff(self, agg: Column, zero) -> Column:
+        return F.coalesce(agg.over(self.now), F.lit(zero)) - F.coalesce(agg.over(self.old), F.lit(zero))
+
+    def cnt(self, e):
+        return self._diff(F.count(e), 0)
+
+    def tot(self, e):
+        return F.when(self.cnt(e) > 0, self._diff(F.sum(e), 0.0))
+
+    def ext(self, fn, e):
+        return fn(e).over(self.slide)
+
+    def std(self, e):
+        n = self.cnt(e)
+        s = self._diff(F.sum(e), 0.0)
+        ss = self._diff(F.sum(e * e), 0.0)
+        var = (n * ss - s * s) / (n * (n - F.lit(1)))
+        return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).when(n == 1, F.lit(0.0))
+
+
+def _history_features(g: _Agg) -> list[Column]:
+    """The 21 history features, finished by ``g``."""
 
     def share(cond: Column, base: Column, default: float) -> Column:
-        n = a(F.count(h(base)))
-        hits = a(F.count(h(F.when(cond, F.lit(1)))))
+        n = g.cnt(base)
+        hits = g.cnt(F.when(base.isNotNull() & cond, F.lit(1)))
         return F.when(n > 0, hits / n).otherwise(F.lit(default))
 
     def mean(c: str, default: float) -> Column:
-        return F.coalesce(a(F.avg(h(F.col(c)))), F.lit(default))
+        n = g.cnt(F.col(c))
+        return F.when(n > 0, g.tot(F.col(c)) / n).otherwise(F.lit(default))
 
     def low(c: str, default: float) -> Column:
-        return F.coalesce(a(F.min(h(F.col(c)))), F.lit(default))
+        return F.coalesce(g.ext(F.min, F.col(c)), F.lit(default))
 
     def high(c: str, default: float) -> Column:
-        return F.coalesce(a(F.max(h(F.col(c)))), F.lit(default))
+        return F.coalesce(g.ext(F.max, F.col(c)), F.lit(default))
 
     def std(c: str) -> Column:
-        return F.coalesce(a(F.stddev_samp(h(F.col(c)))), F.lit(0.0))
+        return F.coalesce(g.std(F.col(c)), F.lit(0.0))
 
     status = F.col("status")
     cash, temp, cpu, mem = (F.col(c) for c in ("cash_level_percent", "temperature_celsius", "cpu_usage_percent", "memory_usage_percent"))
-    rows = a(F.count(h(F.lit(1))))
+    rows = g.cnt(F.lit(1))
     code = F.col("error_code")
     return [
         share(status == "online", status, 1.0).alias("online_ratio_24h"),
@@ -149,8 +219,8 @@ def _history_features(h: Callable[[Column], Column], a: Callable[[Column], Colum
         high("memory_usage_percent", 50.0).alias("memory_usage_max"),
         share(mem > 85, mem, 0.0).alias("high_memory_frequency"),
         share(F.col("network_status") == "disconnected", F.col("network_status"), 0.0).alias("network_disconnect_frequency"),
-        F.when(rows > 0, a(F.count(h(code))) / rows).otherwise(F.lit(0.0)).alias("error_frequency"),
-        F.when(rows > 0, a(F.count(h(F.when(code.isin(CRITICAL_CODES), F.lit(1))))) / rows).otherwise(F.lit(0.0)).alias(
+        F.when(rows > 0, g.cnt(code) / rows).otherwise(F.lit(0.0)).alias("error_frequency"),
+        F.when(rows > 0, g.cnt(F.when(code.isin(CRITICAL_CODES), F.lit(1))) / rows).otherwise(F.lit(0.0)).alias(
             "critical_error_frequency"
         ),
     ]
@@ -176,8 +246,7 @@ def _current_features(c: Callable[[str], Column]) -> list[Column]:
 
 def device_features(window: DataFrame) -> DataFrame:
     """The 28 features per machine from its feature window: rank 1 is current, the rest history."""
-    hist = F.col("rank") > 1
-    aggs = _history_features(lambda c: F.when(hist, c), lambda x: x)
+    aggs = _history_features(_GroupAgg(F.col("rank") > 1))
     cur = F.max_by(F.struct(*[F.col(x) for x in WINDOW_COLUMNS]), F.when(F.col("rank") == 1, F.col("rank"))).alias("_c")
     g = window.groupBy("atm_id").agg(cur, *aggs)
     cols = [F.col(f).cast("double").alias(f) for f in FEATURES[:21]]
@@ -196,8 +265,7 @@ def training_samples(tel: DataFrame, hours: float = 4, bucket_micros: int = MICR
     first = d.groupBy("atm_id").agg(F.min("time").alias("_first"))
     base = labelled.withColumn("_m", micros("time"))
     halo = with_halo(base, "_m", MICROS_PER_DAY, bucket_micros)
-    frame = Window.partitionBy("atm_id", "_hb").orderBy("_m").rangeBetween(-MICROS_PER_DAY, -1)
-    hist = _history_features(lambda c: c, lambda x: x.over(frame))
+    hist = _history_features(_FrameAgg(Window.partitionBy("atm_id", "_hb").orderBy("_m"), MICROS_PER_DAY - 1))
     cur = _current_features(lambda n: F.col(n))
     feats = halo.select("atm_id", "time", "status", "label", "_own", *hist, *cur).filter("_own")
     feats = feats.join(first, "atm_id").filter((F.col("status") != "maintenance") & (F.col("time") > F.col("_first")))
