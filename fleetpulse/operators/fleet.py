@@ -24,6 +24,9 @@ from fleetpulse.operators.timeseries import between, latest_readings, today
 from fleetpulse.sources.tables import distinct_readings
 
 CASH_BUCKETS = ["< 20%", "20% - 50%", "50% - 80%", "> 80%"]
+
+# Columns of the newest reading that the dashboard counts read.
+STATE_COLUMNS = ["status", "cash_level_percent", "error_code", "temperature_celsius", "cpu_usage_percent", "network_status"]
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
@@ -57,7 +60,7 @@ def fleet_summary(tel: DataFrame, as_of) -> DataFrame:
     Reads readings only; machines are those that ever reported. Both parts
     are one-row aggregates, so the final cross join is one row by one row.
     """
-    state = latest_readings(tel, as_of).agg(*_latest_state_counts())
+    state = latest_readings(tel, as_of, STATE_COLUMNS).agg(*_latest_state_counts())
     return state.crossJoin(_today_counts(tel, as_of)).select(
         "total_atms",
         "online_atms",
@@ -71,7 +74,7 @@ def fleet_summary(tel: DataFrame, as_of) -> DataFrame:
 
 def regional_availability(dev: DataFrame, tel: DataFrame, as_of) -> DataFrame:
     """Per id region: registered machines, those whose newest reading is online, and the %."""
-    latest = latest_readings(tel, as_of).select("atm_id", F.col("status").alias("latest_status"))
+    latest = latest_readings(tel, as_of, ["status"]).select("atm_id", F.col("status").alias("latest_status"))
     d = dev.select("atm_id", id_region("atm_id").alias("region")).join(latest, "atm_id", "left")
     total = F.count(F.lit(1))
     online = count_when(F.col("latest_status") == "online")
@@ -82,7 +85,7 @@ def regional_availability(dev: DataFrame, tel: DataFrame, as_of) -> DataFrame:
 
 def fleet_summary_detailed(tel: DataFrame, dev: DataFrame, as_of) -> DataFrame:
     """The detailed dashboard row: headline counts, problem counts, rates and regions."""
-    state = latest_readings(tel, as_of).agg(*_latest_state_counts())
+    state = latest_readings(tel, as_of, STATE_COLUMNS).agg(*_latest_state_counts())
     regions = regional_availability(dev, tel, as_of).agg(
         F.sort_array(F.collect_list(F.struct("region", "total", "online", "availability"))).alias(
             "regional_breakdown"
@@ -129,7 +132,7 @@ def fleet_overview(dev: DataFrame) -> DataFrame:
 def cash_distribution(tel: DataFrame, as_of) -> DataFrame:
     """Histogram of newest cash levels in four fixed buckets, every bucket present."""
     cash = F.col("cash_level_percent")
-    latest = latest_readings(tel, as_of)
+    latest = latest_readings(tel, as_of, ["cash_level_percent"])
     counts = latest.agg(
         count_when(cash < 20).alias("b0"),
         count_when((cash >= 20) & (cash < 50)).alias("b1"),

@@ -141,7 +141,7 @@ def monitoring_health(dev: DataFrame, tel: DataFrame, pred_log: DataFrame, as_of
 
 def device_snapshot(dev: DataFrame, tel: DataFrame, as_of) -> DataFrame:
     """Each registered machine with its newest reading, today's volume and health score."""
-    latest = latest_readings(tel, as_of).select(
+    latest = latest_readings(tel, as_of, ["status", "cash_level_percent", "temperature_celsius", "error_code"]).select(
         "atm_id",
         F.col("time").alias("last_seen"),
         F.col("status").alias("latest_status"),

@@ -70,15 +70,17 @@ def iso_text(col) -> Column:
     return F.when(frac == 0, base).otherwise(F.concat(base, F.format_string(".%06d", frac.cast("int"))))
 
 
-def latest_readings(tel: DataFrame, as_of=None) -> DataFrame:
-    """Newest whole reading per machine at or before ``as_of``, however old.
+def latest_readings(tel: DataFrame, as_of=None, columns: list[str] | None = None) -> DataFrame:
+    """Newest reading per machine at or before ``as_of``, however old.
 
     One partial-then-final aggregate keyed by machine: each task keeps one row
     per machine before the shuffle, so a hot machine costs one row per task.
-    NULLs in the newest row stay NULL.
+    NULLs in the newest row stay NULL. ``columns`` limits the carried columns
+    (and so the Parquet columns read); by default the whole reading is kept.
     """
-    row = F.struct(*[F.col(c) for c in READING_COLUMNS])
-    return upto(tel, as_of).groupBy("atm_id").agg(F.max_by(row, "time").alias("r")).select("r.*")
+    cols = READING_COLUMNS if columns is None else ["time", "atm_id", *[c for c in columns if c not in ("time", "atm_id")]]
+    row = F.struct(*[F.col(c) for c in cols])
+    return upto(tel.select(*cols), as_of).groupBy("atm_id").agg(F.max_by(row, "time").alias("r")).select("r.*")
 
 
 def _newest_n(df: DataFrame, n: int, position: str = "position") -> DataFrame:
