@@ -108,6 +108,7 @@ JOBS = {
     "request_rates_stream": streaming.request_rates_stream,
     "telemetry_ingest_stream": streaming.telemetry_ingest_stream,
     "stream_silence": streaming.stream_silence,
+    "scheduled_scoring_stream": streaming.scheduled_scoring_stream,
     "ingest_and_alert": write_path.ingest_and_alert,
 }
 
