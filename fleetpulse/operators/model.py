@@ -23,7 +23,7 @@ from fleetpulse.operators.features import FEATURES, apply_scaler
 
 @dataclass(frozen=True)
 class Params:
-    """Boosted-tree settings (defaults of the reference training run).
+    """Boosted-tree settings, defaulting to the standard training run.
 
     ``reg_alpha`` and ``reg_lambda`` are recorded with a trial but MLlib's
     gradient-boosted trees have no leaf-weight penalties to pass them to.
