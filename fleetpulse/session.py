@@ -1,13 +1,13 @@
 """Session helpers: a configured local session and the shared work folder.
 
 Jobs never choose a machine-local scratch folder on a cluster. Side outputs and
-checkpoints live under the folder named by ``spark.checkpoint.dir``; only when
-that setting is unset (local runs, tests) do we create one under the system
-temporary folder and record it in the session.
+checkpoints live under the folder named by ``spark.checkpoint.dir``; only a local
+session that leaves it unset gets a folder under the system's temporary one.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_local_roots: dict[str, str] = {}
+
 
 def local_session(app: str = "fleetpulse", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with UTC time, AQE and no web UI, for tests and small runs."""
@@ -37,15 +39,19 @@ def local_session(app: str = "fleetpulse", cores: str = "*", partitions: int = 8
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job side outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session; sets a fresh local one
-    only when the cluster has not named any.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, a local
+    session gets one temporary folder per application; a cluster session is
+    refused, because its executors would each write to a disk of their own.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="fleetpulse-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    named = spark.conf.get(CHECKPOINT_KEY, None)
+    if named:
+        return named.rstrip("/")
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all executors share")
+    if context.applicationId not in _local_roots:
+        _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="fleetpulse-")
+    return _local_roots[context.applicationId]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

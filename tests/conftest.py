@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,10 +13,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("fleetpulse-tests", partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fleetpulse-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
