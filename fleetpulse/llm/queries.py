@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, packing, quality_rules, secret_scans
+from fleetpulse.llm import decontamination, packing, quality_rules, repeated_bytes, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -56,3 +56,9 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secret_scans.listed(F.col("findings"), kinds).cast("binary"), 256).alias("base_sha256"),
         secret_scans.listed(F.col("findings")).alias("spans"),
     )
+
+
+def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    kept = repeated_bytes.remove_repeated(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
