@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, packing, quality_rules, repeated_bytes, secret_scans
+from fleetpulse.llm import decontamination, near_duplicates, packing, quality_rules, repeated_bytes, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the 50-byte strings of earlier ones."""
     kept = repeated_bytes.remove_repeated(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
