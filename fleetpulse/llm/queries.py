@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, near_duplicates, packing, quality_rules, repeated_bytes, secret_scans
+from fleetpulse.llm import decontamination, main_text, near_duplicates, packing
+from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -67,3 +68,22 @@ def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely people would mark every document as good; a fifth of all labels is held out."""
+    documents = read_table(spark, root, "documents")
+    held_out = quality_classifier.held_out(F.col("doc_id"))
+    marks = read_table(spark, root, "labels").where(~held_out)
+    prior = marks.agg(F.avg("quality")).first()[0]
+    model = quality_classifier.train(
+        documents, marks.where("quality = 1"), documents.where(~held_out), 0.5 if prior is None else prior
+    )
+    scored = quality_classifier.scores(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    texts = main_text.extract(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
