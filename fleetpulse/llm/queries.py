@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, main_text, near_duplicates, packing
+from fleetpulse.llm import decontamination, license_scans, main_text, near_duplicates, packing
 from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
@@ -87,3 +87,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     texts = main_text.extract(read_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices in every document, and where they stand."""
+    return license_scans.scan(read_table(spark, root, "documents"), license_scans.notices(spark))
