@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import decontamination, packing, quality_rules, secret_scans
+from fleetpulse.llm import decontamination, near_duplicates, packing, quality_rules, secret_scans
 from fleetpulse.llm.queries import good_texts, tokenizer_file
 from fleetpulse.session import run_folder
 from fleetpulse.sources.store import write_snapshot
@@ -21,6 +21,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return judged.where("quality_rules.kept").select(*docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest id of every group of near duplicates."""
+    classes = near_duplicates.near_duplicates(docs)
+    copies = classes.where("doc_id != class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in the benchmark."""
     hits = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
@@ -41,6 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("near duplicates", keep_one_copy),
     ("benchmark decontamination", drop_benchmark_texts),
     ("secret scans", hide_secrets),
     ("best-fit packing", pack_sequences),

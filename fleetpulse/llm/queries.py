@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontamination, license_scans, main_text, near_duplicates, packing
-from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, secret_scans
+from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, repeated_passages, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The license notices in every document, and where they stand."""
     return license_scans.scan(read_table(spark, root, "documents"), license_scans.notices(spark))
+
+
+def passage_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return repeated_passages.repeated_passages(read_table(spark, root, "documents"))
