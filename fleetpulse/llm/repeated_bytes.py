@@ -10,9 +10,9 @@ with the same gram form one run. Equal strings have equal grams, so they meet.
 2. Where only the gram is shared, the strings of the run are compared one by one.
    That happens at the edges of repeated passages, a small part of the text.
 
-Both comparisons send (hash, place) arrays to buckets of bounded size. Within the
-sending task a hash goes out for its earliest document only, so a passage that
-stands in a third of all documents stays small.
+Runs travel as arrays to buckets of bounded size. Of equal runs within a few thousand
+documents only the earliest goes out, so a passage that stands in a third of all
+documents stays small.
 """
 
 from __future__ import annotations
@@ -32,10 +32,13 @@ from fleetpulse.sources.store import write_snapshot
 
 LENGTH = 50
 _GRAM = 16
-_TEXT_PER_BUCKET = 32 << 20
-_SENT = "bucket int, ids binary, gram binary, hash binary, doc binary, start binary, size binary, known binary"
-_FOUND = "doc_id bigint, repeated binary, open binary"
+_TEXT_PER_BUCKET = 16 << 20
+_TEXT_AT_ONCE = 8 << 20
+_NO_ID = -(1 << 63)
 _PLACE = np.dtype([("start", "<u4"), ("size", "u1")])
+_OPEN = np.dtype([("start", "<u4"), ("size", "u1"), ("bucket", "<u4")])
+_RUNS = {"gram": "<u4", "hash": "<u4", "doc": "<u4", "start": "<u4", "size": "u1"}
+_EDGES = {"doc": "<u4", "start": "<u4", "size": "u1", "text": "u1"}
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -72,109 +75,154 @@ def _first_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return least
 
 
-def _send(ids, rows, start, size, gram, content, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket. Entries with an earlier document in this block are known to be repeated."""
-    owners = ids[rows]
-    repeated = _first_owner(content, owners) < owners
-    known = np.stack([owners, start, size])[:, repeated].astype("<i8").tobytes()
-    keep = np.flatnonzero(~repeated)
-    keep = keep[np.argsort((gram[keep] % np.uint64(buckets)).astype(np.int64), kind="stable")]
-    target = (gram[keep] % np.uint64(buckets)).astype(np.int64)
-    bounds = np.searchsorted(target, np.arange(buckets + 1))
-    columns: list[list] = [[] for _ in range(8)]
-    for b in range(buckets):
-        own = keep[bounds[b] : bounds[b + 1]]
-        if len(own) or (known and b == 0):
-            used, doc = np.unique(rows[own], return_inverse=True)
-            parts = (
-                ids[used].astype("<i8"), (gram[own] >> np.uint64(32)).astype("<u4"), content[own].astype("<u8"),
-                doc.astype("<u4"), start[own].astype("<u4"), size[own].astype("u1"),
-            )
-            for column, value in zip(columns, (b, *(p.tobytes() for p in parts), known if b == 0 else b"")):
-                column.append(value)
-    if columns[0]:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-            ["bucket", "ids", "gram", "hash", "doc", "start", "size", "known"],
-        )
-
-
-def _by_document(ids, start, size, is_open) -> pa.Table:
-    """A row per document with its repeated and its open places."""
+def _blocks(column: pa.Array) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
+    """The chunks of a text column in lists of about ``_TEXT_AT_ONCE`` bytes."""
+    block, size = [], 0
+    for chunk in arrays.chunks(column):
+        block.append(chunk)
+        size += len(chunk[1])
+        if size >= _TEXT_AT_ONCE:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _rows(ids: np.ndarray, bucket: np.ndarray, owner: np.ndarray, parts: dict[str, np.ndarray], known: bytes = b"") -> pa.RecordBatch:
+    """One row for each bucket with its part of all arrays; ``owner`` points into ``ids``."""
+    order = np.argsort(bucket, kind="stable")
+    targets, first = np.unique(bucket[order], return_index=True)
+    if not len(targets):
+        targets, first = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    columns: dict[str, list[bytes]] = {name: [] for name in ("ids", "doc", *parts, "known")}
+    for a, b in zip(first, np.append(first[1:], len(order))):
+        used, doc = np.unique(owner[order[a:b]], return_inverse=True)
+        columns["ids"].append(ids[used].astype("<i8").tobytes())
+        columns["doc"].append(doc.astype("<u4").tobytes())
+        for name, values in parts.items():
+            columns[name].append(b"".join(values[order[a:b]]) if values.dtype == object else values[order[a:b]].tobytes())
+        columns["known"].append(known if a == 0 else b"")
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(targets, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
+
+
+def _read(table: pa.Table, kinds: dict[str, str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The owner of every entry of a bucket, and its arrays."""
+    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
+    owners = np.concatenate([ids[doc] for ids, doc in zip(read("ids", "<i8"), read("doc", kinds["doc"]))])
+    return owners, {name: np.concatenate(read(name, kind)) for name, kind in kinds.items() if name != "doc"}
+
+
+def _by_document(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     order = np.argsort(ids, kind="stable")
-    places = np.empty(len(ids), dtype=_PLACE)
-    places["start"], places["size"] = start, size
-    ids, places, is_open = ids[order], places[order], is_open[order]
-    docs, first = np.unique(ids, return_index=True)
-    parts = list(zip(first, np.append(first[1:], len(ids))))
-    pick = lambda mask: pa.array([places[a:b][mask[a:b]].tobytes() for a, b in parts], pa.binary())
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "repeated": pick(~is_open), "open": pick(is_open)})
+    docs, first = np.unique(ids[order], return_index=True)
+    return docs, [places[order[a:b]].tobytes() for a, b in zip(first, np.append(first[1:], len(ids)))]
+
+
+def _places(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
+    out = np.empty(len(columns["start"]), kind)
+    for name, values in columns.items():
+        out[name] = values
+    return out
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Finds the entries of a bucket that an earlier document holds.
+def _compare_runs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+    """Finds the runs of a bucket that an earlier document holds.
 
-    Entries that are not repeated are open if their gram stands in another run of
-    some other document.
+    Runs that are not repeated are open if another document has their gram.
     """
-    kinds = {"ids": "<i8", "gram": "<u4", "hash": "<u8", "doc": "<u4", "start": "<u4", "size": "u1"}
-    read = lambda name: [np.frombuffer(x.as_py(), kinds[name]) for x in table.column(name)]
-    owners = np.concatenate([ids[doc] for ids, doc in zip(read("ids"), read("doc"))])
-    gram, content, start, size = (np.concatenate(read(name)) for name in ("gram", "hash", "start", "size"))
-    repeated = _first_owner(content, owners) < owners
-    shared = (_first_owner(gram, owners) < owners) | (_first_owner(gram, -owners) < -owners)
-    found = repeated | shared
+    owners, own = _read(table, _RUNS)
+    gram = own["gram"].astype(np.uint64)
+    repeated = _first_owner(gram << np.uint64(32) | own["hash"], owners) < owners
+    is_open = ~repeated & ((_first_owner(gram, owners) < owners) | (_first_owner(gram, -owners) < -owners))
     known = np.concatenate([np.frombuffer(x.as_py(), "<i8").reshape(3, -1) for x in table.column("known")], axis=1)
-    join = lambda own, sent: np.concatenate([own[found].astype(np.int64), sent])
-    return _by_document(
-        join(owners, known[0]), join(start, known[1]), join(size, known[2]), np.append(~repeated[found], np.zeros(known.shape[1], bool))
+    whole = _places(_PLACE, start=np.append(own["start"][repeated], known[1]), size=np.append(own["size"][repeated], known[2]))
+    edges = _places(_OPEN, start=own["start"][is_open], size=own["size"][is_open], bucket=np.full(np.count_nonzero(is_open), key[0].as_py()))
+    done, places = _by_document(np.append(owners[repeated], known[0]), whole)
+    todo, opened = _by_document(owners[is_open], edges)
+    return pa.table(
+        {
+            "doc_id": pa.array(np.append(done, todo), pa.int64()),
+            "repeated": pa.array(places + [None] * len(todo), pa.binary()),
+            "open": pa.array([None] * len(done) + opened, pa.binary()),
+        }
     )
 
 
-def _exchange(rows: DataFrame) -> DataFrame:
-    """Compares all sent entries; per document, lists of repeated and open places."""
-    found = rows.groupBy("bucket").applyInArrow(_compare, _FOUND)
-    joined = lambda c: F.unhex(F.array_join(F.collect_list(F.hex(c)), "")).alias(c)
-    return found.groupBy("doc_id").agg(joined("repeated"), joined("open"))
+def _compare_strings(length: int, table: pa.Table) -> pa.Table:
+    """Finds the single strings of open runs that an earlier document holds."""
+    owners, own = _read(table, _EDGES)
+    size = own["size"].astype(np.int64)
+    text_end = np.cumsum(size + length - 1)
+    run = np.repeat(np.arange(len(size)), size)
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    hashes, first = [np.empty(0, np.uint64)], 0
+    while first < len(size):  # a megabyte of text at a time
+        begin = text_end[first] - size[first] - length + 1
+        last = max(first + 1, int(np.searchsorted(text_end, begin + (1 << 20))))
+        at = np.concatenate([np.arange(n) for n in size[first:last]]) + np.repeat(text_end[first:last] - size[first:last] - length + 1 - begin, size[first:last])
+        hashes.append(arrays.span_hash(arrays.prefix_hash(own["text"][begin : text_end[last - 1]]), at, at + length))
+        first = last
+    repeated = _first_owner(np.concatenate(hashes), owners[run]) < owners[run]
+    run, step = run[repeated], step[repeated]
+    # Neighbouring strings of a run go back as one place.
+    new = np.flatnonzero(np.append(True, (np.diff(run) != 0) | (np.diff(step) != 1))[: len(run)])
+    places = _places(_PLACE, start=own["start"][run[new]] + step[new], size=np.diff(np.append(new, len(run))))
+    docs, places = _by_document(owners[run[new]], places)
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "repeated": pa.array(places, pa.binary())})
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents with repeated strings: ``doc_id`` and ``places``, binary runs of string starts."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+def with_repeated_places(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``text`` and ``places``: arrays of packed (first start, count) of repeated strings."""
+    texts = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
+    )
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(total / _TEXT_PER_BUCKET) or 1
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.array(batch.column(0))
-            parts = []
-            for row, data, offsets in arrays.chunks(batch.column(1)):
-                own, *rest = _runs(data, offsets, length)
-                parts.append((own + row, *rest))
-            if parts:
-                yield from _send(ids, *(np.concatenate(p) for p in zip(*parts)), buckets)
+            for block in _blocks(batch.column(1)):
+                parts = []
+                for row, data, offsets in block:
+                    own, *rest = _runs(data, offsets, length)
+                    parts.append((own + row, *rest))
+                rows, start, size, gram, content = (np.concatenate(p) for p in zip(*parts))
+                # What an earlier document of this block holds needs no comparison elsewhere.
+                repeated = _first_owner(content, ids[rows]) < ids[rows]
+                known = np.stack([ids[rows], start, size])[:, repeated].astype("<i8").tobytes()
+                keep = ~repeated
+                sent = {"gram": gram[keep] >> np.uint64(32), "hash": content[keep] >> np.uint64(32), "start": start[keep], "size": size[keep]}
+                sent = {name: values.astype(_RUNS[name]) for name, values in sent.items()}
+                yield _rows(ids, (gram[keep] % np.uint64(buckets)).astype(np.int64), rows[keep], sent, known)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places = np.array(batch.column(0)), batch.column(2)
-            parts = []
-            for row, data, offsets in arrays.chunks(batch.column(1)):
-                prefix = arrays.prefix_hash(data)
-                for k in range(len(offsets) - 1):
-                    own = np.frombuffer(places[row + k].as_py(), _PLACE)
-                    size = own["size"].astype(np.int64)
-                    start = np.repeat(own["start"].astype(np.int64) - np.cumsum(size) + size, size) + np.arange(size.sum())
-                    content = arrays.span_hash(prefix, offsets[k] + start, offsets[k] + start + length)
-                    parts.append((np.full(len(start), row + k), start, np.ones(len(start), np.int64), content))
-            if parts:
-                rows, start, size, content = (np.concatenate(p) for p in zip(*parts))
-                yield from _send(ids, rows, start, size, content, content, buckets)
-
-    whole = write_snapshot(_exchange(texts.mapInArrow(runs, _SENT)), run_folder(docs.sparkSession, "repeated-bytes"))
-    edges = texts.join(whole.where("octet_length(open) > 0").select("doc_id", "open"), "doc_id")
-    single = _exchange(edges.select("doc_id", "text", "open").mapInArrow(strings, _SENT)).select("doc_id", F.col("repeated").alias("more"))
-    both = whole.select("doc_id", "repeated").join(single, "doc_id", "left")
-    return both.select("doc_id", F.concat("repeated", F.coalesce("more", F.lit(b""))).alias("places"))
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
+                owner, opened, pieces = [], [np.empty(0, _OPEN)], []
+                for k, (text, lists) in enumerate(zip(part.column(1), part.column(2))):
+                    text, own = text.as_buffer(), np.frombuffer(b"".join(lists.as_py()), _OPEN)
+                    opened.append(own)
+                    owner += [k] * len(own)
+                    pieces += [text[a : a + n + length - 1].to_pybytes() for a, n, _ in own.tolist()]
+                own, text = np.concatenate(opened), np.empty(len(pieces), dtype=object)
+                text[:] = pieces
+                sent = {"start": own["start"], "size": own["size"], "text": text}
+                yield _rows(np.array(part.column(0)), own["bucket"].astype(np.int64), np.array(owner, np.int64), sent)
+
+    fields = lambda kinds: ", ".join(["bucket int", "ids binary", "doc binary", *(f"{k} binary" for k in kinds if k != "doc"), "known binary"])
+    folder = run_folder(docs.sparkSession, "repeated-bytes")
+    found = texts.mapInArrow(runs, fields(_RUNS)).groupBy("bucket").applyInArrow(_compare_runs, "doc_id long, repeated binary, open binary")
+    found = found.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("open").alias("open"))
+    found = write_snapshot(found, folder).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    # Both joins deal out the texts alike, so Spark moves them once.
+    edges = texts.join(found.where("size(open) > 0").select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
+    single = edges.mapInArrow(strings, fields(_EDGES)).groupBy("bucket")
+    single = single.applyInArrow(lambda table: _compare_strings(length, table), "doc_id long, repeated binary")
+    single = single.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
+    places = found.select("doc_id", "repeated").unionAll(single).groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("places"))
+    return texts.join(places, "doc_id", "left").select("doc_id", "text", "places")
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,10 +230,10 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
 
     Ids are whole numbers and tell which document comes first. A null text is empty
     and keeps no bytes. Rows that repeat an id count as the same document, so they
-    don't remove each other's text. No documents give no rows.
+    don't remove each other's text; so do rows without an id, which come first. No
+    documents give no rows.
     """
-    places = repeated_spans(docs, length, id_col, text_col)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = with_repeated_places(docs, length, id_col, text_col)
     schema = T.StructType(
         [T.StructField(id_col, T.LongType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())]
     )
@@ -196,7 +244,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
                 part, rows = batch.slice(at, 512), []
                 for text, found in zip(part.column(1), part.column(2)):
                     data = text.as_buffer()
-                    places = np.frombuffer(found.as_py() or b"", _PLACE)
+                    places = np.frombuffer(b"".join(found.as_py() or ()), _PLACE)
                     edge = np.zeros(len(data) + 1, dtype=np.int64)
                     start = places["start"].astype(np.int64)
                     np.add.at(edge, start, 1)
@@ -208,4 +256,4 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 3 + (pa.binary(),))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], schema.names)
 
-    return texts.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, schema).withColumn(id_col, F.nullif(F.col(id_col), F.lit(_NO_ID)))
