@@ -112,10 +112,40 @@ def _read(table: pa.Table, kinds: dict[str, str]) -> tuple[np.ndarray, dict[str,
     return owners, {name: np.concatenate(read(name, kind)) for name, kind in kinds.items() if name != "doc"}
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    order = np.argsort(ids, kind="stable")
-    docs, first = np.unique(ids[order], return_index=True)
-    return docs, [places[order[a:b]].tobytes() for a, b in zip(first, np.append(first[1:], len(ids)))]
+_FOUND = "part int, docs binary, repeated binary, open_docs binary, open binary"
+
+
+def _to_parts(parts: int, docs: np.ndarray, repeated: np.ndarray, open_docs: np.ndarray, opened: np.ndarray) -> pa.Table:
+    """What a bucket found, in one row for each part of the documents."""
+    sides = []
+    for ids, places in ((docs, repeated), (open_docs, opened)):
+        part = (arrays.mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        sides.append((ids[order].astype("<i8"), places[order], part[order]))
+    used = np.unique(np.concatenate([part for *_, part in sides]))
+    columns = [pa.array(used, pa.int32())]
+    for ids, places, part in sides:
+        cuts = list(zip(np.searchsorted(part, used), np.searchsorted(part, used, side="right")))
+        columns += [pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()) for values in (ids, places)]
+    return pa.table(columns, ["part", "docs", "repeated", "open_docs", "open"])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The places of every document in a part."""
+    found: dict[int, list[bytes]] = {}
+    for side, (ids, places, kind) in enumerate((("docs", "repeated", _PLACE), ("open_docs", "open", _OPEN))):
+        own = np.frombuffer(b"".join(table.column(ids).to_pylist()), "<i8")
+        values = np.frombuffer(b"".join(table.column(places).to_pylist()), kind)
+        order = np.argsort(own, kind="stable")
+        docs, first = np.unique(own[order], return_index=True)
+        for doc, a, b in zip(docs.tolist(), first, np.append(first[1:], len(own))):
+            found.setdefault(doc, [b"", b""])[side] = values[order[a:b]].tobytes()
+    columns = [pa.array(found.keys(), pa.int64()), *(pa.array([v[k] for v in found.values()], pa.binary()) for k in (0, 1))]
+    return pa.table(columns, ["doc_id", "repeated", "open"])
+
+
+def _gathered(found: DataFrame) -> DataFrame:
+    return found.groupBy("part").applyInArrow(_by_document, "doc_id long, repeated binary, open binary")
 
 
 def _places(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
@@ -125,7 +155,7 @@ def _places(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _compare_runs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+def _compare_runs(parts: int, key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
     """Finds the runs of a bucket that an earlier document holds.
 
     Runs that are not repeated are open if another document has their gram.
@@ -137,18 +167,10 @@ def _compare_runs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
     known = np.concatenate([np.frombuffer(x.as_py(), "<i8").reshape(3, -1) for x in table.column("known")], axis=1)
     whole = _places(_PLACE, start=np.append(own["start"][repeated], known[1]), size=np.append(own["size"][repeated], known[2]))
     edges = _places(_OPEN, start=own["start"][is_open], size=own["size"][is_open], bucket=np.full(np.count_nonzero(is_open), key[0].as_py()))
-    done, places = _by_document(np.append(owners[repeated], known[0]), whole)
-    todo, opened = _by_document(owners[is_open], edges)
-    return pa.table(
-        {
-            "doc_id": pa.array(np.append(done, todo), pa.int64()),
-            "repeated": pa.array(places + [None] * len(todo), pa.binary()),
-            "open": pa.array([None] * len(done) + opened, pa.binary()),
-        }
-    )
+    return _to_parts(parts, np.append(owners[repeated], known[0]), whole, owners[is_open], edges)
 
 
-def _compare_strings(length: int, table: pa.Table) -> pa.Table:
+def _compare_strings(parts: int, length: int, table: pa.Table) -> pa.Table:
     """Finds the single strings of open runs that an earlier document holds."""
     owners, own = _read(table, _EDGES)
     size = own["size"].astype(np.int64)
@@ -167,8 +189,7 @@ def _compare_strings(length: int, table: pa.Table) -> pa.Table:
     # Neighbouring strings of a run go back as one place.
     new = np.flatnonzero(np.append(True, (np.diff(run) != 0) | (np.diff(step) != 1))[: len(run)])
     places = _places(_PLACE, start=own["start"][run[new]] + step[new], size=np.diff(np.append(new, len(run))))
-    docs, places = _by_document(owners[run[new]], places)
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "repeated": pa.array(places, pa.binary())})
+    return _to_parts(parts, owners[run[new]], places, np.empty(0, np.int64), np.empty(0, _OPEN))
 
 
 def with_repeated_places(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,7 +223,7 @@ def with_repeated_places(docs: DataFrame, length: int = LENGTH, id_col: str = "d
                 part = batch.slice(at, 2048)
                 owner, opened, pieces = [], [np.empty(0, _OPEN)], []
                 for k, (text, lists) in enumerate(zip(part.column(1), part.column(2))):
-                    text, own = text.as_buffer(), np.frombuffer(b"".join(lists.as_py()), _OPEN)
+                    text, own = text.as_buffer(), np.frombuffer(lists.as_py(), _OPEN)
                     opened.append(own)
                     owner += [k] * len(own)
                     pieces += [text[a : a + n + length - 1].to_pybytes() for a, n, _ in own.tolist()]
@@ -213,15 +234,15 @@ def with_repeated_places(docs: DataFrame, length: int = LENGTH, id_col: str = "d
 
     fields = lambda kinds: ", ".join(["bucket int", "ids binary", "doc binary", *(f"{k} binary" for k in kinds if k != "doc"), "known binary"])
     folder = run_folder(docs.sparkSession, "repeated-bytes")
-    found = texts.mapInArrow(runs, fields(_RUNS)).groupBy("bucket").applyInArrow(_compare_runs, "doc_id long, repeated binary, open binary")
-    found = found.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("open").alias("open"))
+    found = texts.mapInArrow(runs, fields(_RUNS)).groupBy("bucket")
+    found = _gathered(found.applyInArrow(lambda key, table: _compare_runs(buckets, key, table), _FOUND))
     found = write_snapshot(found, folder).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     # Both joins deal out the texts alike, so Spark moves them once.
-    edges = texts.join(found.where("size(open) > 0").select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
+    edges = texts.join(found.where("octet_length(open) > 0").select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
     single = edges.mapInArrow(strings, fields(_EDGES)).groupBy("bucket")
-    single = single.applyInArrow(lambda table: _compare_strings(length, table), "doc_id long, repeated binary")
-    single = single.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
-    places = found.select("doc_id", "repeated").unionAll(single).groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("places"))
+    single = _gathered(single.applyInArrow(lambda table: _compare_strings(buckets, length, table), _FOUND))
+    places = found.select("doc_id", "repeated").unionAll(single.select("doc_id", "repeated"))
+    places = places.groupBy("doc_id").agg(F.collect_list("repeated").alias("places"))
     return texts.join(places, "doc_id", "left").select("doc_id", "text", "places")
 
 
