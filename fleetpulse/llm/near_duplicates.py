@@ -9,10 +9,10 @@ per doubling, and time is cut off once all components have a point.
 
 Signatures are banded, and texts that share a band are compared by their whole
 bags. Comparing all texts of a band would grow with the square of its size. Instead
-each band names one text, the one that meets most others, and compares the rest to
-it; whatever is linked that way needs no comparison among itself. Bands whose texts
-aren't all linked go another round without the named one, until few pairs are left
-and all of them are compared.
+each large band names a few texts, those that meet most others, and compares the rest
+to them; whatever is linked that way needs no comparison among itself. Bands whose
+texts aren't all linked go another round without the named ones. As soon as a band has
+few unlinked pairs for its size, all of them are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetpulse.llm import arrays
 from fleetpulse.llm.components import connected
@@ -34,7 +35,8 @@ BANDS, BAND_ROWS = 16, 4
 COMPONENTS = BANDS * BAND_ROWS
 # With so many points per component on average, under one bag in 100 lacks one and is redone.
 _POINTS = COMPONENTS * (np.log(COMPONENTS) + 5)
-_PAIRS_PER_MEMBER = 8
+_PAIRS_PER_MEMBER = 16
+_NAMED = 8
 
 
 def _bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,25 +136,27 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Pairs to compare now, and the members of the next round or None after the last.
+def _candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare now, and the members of bands that need another round.
 
     ``members`` has ``bucket``, ``id``, ``meets`` and ``part``, what ``id`` is linked to.
     """
-    sizes = members.groupBy("bucket", "part").count().groupBy("bucket")
-    sizes = sizes.agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"), F.count("*").alias("parts"))
-    open_buckets = sizes.where("parts > 1")
-    work = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("linked")) / 2)).first()
-    members = members.join(open_buckets.select("bucket"), "bucket")
-    if (work[1] or 0) <= _PAIRS_PER_MEMBER * (work[0] or 0):
-        other = members.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"))
-        pairs = members.join(other, "bucket").where("id < b AND part != part_b")
-        return pairs.select(F.col("id").alias("a"), "b").distinct(), None
-    named = members.groupBy("bucket").agg(F.max(F.struct("meets", "id", "part")).alias("named"))
-    members = members.join(named, "bucket")
-    pairs = members.where("part != named.part")
-    pairs = pairs.select(F.least("id", "named.id").alias("a"), F.greatest("id", "named.id").alias("b")).distinct()
-    return pairs, members.where("id != named.id").select("bucket", "id", "meets")
+    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("part_size"))
+    sizes = parts.groupBy("bucket").agg(F.sum("part_size").alias("n"), F.sum(F.col("part_size") * F.col("part_size")).alias("linked"), F.count("*").alias("parts"), F.max(F.struct("part_size", "part"))["part"].alias("main"))
+    few = F.col("n") * F.col("n") - F.col("linked") <= 2 * _PAIRS_PER_MEMBER * F.col("n")
+    members = members.join(sizes.where("parts > 1").select("bucket", "main", few.alias("few")), "bucket")
+    pair = (F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    other = members.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
+    # The largest part is linked already, so only what stands outside it looks for others.
+    last = members.where("few AND part != main").join(other, "bucket").where("part != other_part").select(*pair)
+
+    # The smallest parts first: what meets most others when nothing is linked yet, later what is left over.
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("part_size", F.desc("meets"), "id"))
+    named = members.where("NOT few").join(parts, ["bucket", "part"]).withColumn("rank", rank).where(F.col("rank") <= _NAMED)
+    named = named.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
+    pairs = members.where("NOT few").join(named, "bucket").where("part != other_part").select(*pair)
+    rest = members.where("NOT few").join(named.select("bucket", F.col("other").alias("id")), ["bucket", "id"], "left_anti")
+    return last.unionAll(pairs).distinct(), rest.select("bucket", "id", "meets")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,22 +182,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     bags = texts.join(meets.select("id"), "id", "left_semi").select("id", "text").mapInArrow(_store_bags, f"id {kind}, bag binary")
     bags = write_snapshot(bags.dropDuplicates(["id"]), folder)
 
-    links = tested = parts = None
-    while members is not None:
+    tested = parts = None
+    while tested is None or not members.isEmpty():
         if parts is None:
             placed = members.withColumn("part", F.col("id"))
         else:
             placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-        pairs, members = _candidate_pairs(placed)
+        pairs, members = _candidate_pairs(write_snapshot(placed, folder))
         pairs = write_snapshot(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), folder)
         with_bags = pairs.join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
         with_bags = with_bags.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
         compared = with_bags.select("a", "b", "bag_a", "bag_b").mapInArrow(_overlap, f"a {kind}, b {kind}, similarity double")
-        linked = write_snapshot(compared.where(F.col("similarity") >= threshold).select("a", "b"), folder)
-        links = linked if links is None else links.unionAll(linked)
+        linked = compared.where(F.col("similarity") >= threshold).select("a", "b")
+        if parts is not None:
+            linked = linked.unionAll(parts.select(F.col("id").alias("a"), F.col("part").alias("b")))
         tested = pairs if tested is None else tested.unionAll(pairs)
-        parts = connected(links, folder)
-        members = None if members is None else write_snapshot(members, folder)
+        parts = connected(linked, folder)
+        members = write_snapshot(members, folder)
 
     classes = equal.join(parts, equal["first"] == parts["id"], "left").select("bag_a", "bag_b", F.coalesce("part", "first").alias("class_id"))
     own = signed.join(classes, ["bag_a", "bag_b"]).groupBy("id").agg(F.min("class_id").alias("class_id"))
