@@ -265,7 +265,7 @@ def training_samples(tel: DataFrame, hours: float = 4, bucket_micros: int = MICR
     first = d.groupBy("atm_id").agg(F.min("time").alias("_first"))
     base = labelled.withColumn("_m", micros("time"))
     halo = with_halo(base, "_m", MICROS_PER_DAY, bucket_micros)
-    hist = _history_features(_FrameAgg(Window.partitionBy("atm_id", "_hb").orderBy("_m"), MICROS_PER_DAY - 1))
+    hist = _history_features(_FrameAgg(Window.partitionBy("atm_id", "_hb").orderBy("_m"), MICROS_PER_DAY))
     cur = _current_features(lambda n: F.col(n))
     feats = halo.select("atm_id", "time", "status", "label", "_own", *hist, *cur).filter("_own")
     feats = feats.join(first, "atm_id").filter((F.col("status") != "maintenance") & (F.col("time") > F.col("_first")))

@@ -131,18 +131,19 @@ def random_params(rng: random.Random) -> Params:
 
 
 def tune(indexed: DataFrame, trials: int = 100, timeout_seconds: float = 3600, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Seeded random search scored by mean fold AUC; stops at ``trials`` or the time budget."""
+    """Seeded random search scored by mean fold AUC; stops at ``trials`` or the time budget.
+
+    The budget is checked between trials, so the first one always counts.
+    """
     spark = indexed.sparkSession
     rng = random.Random(seed)
     start = _time.monotonic()
     rows = []
     for trial in range(1, trials + 1):
         params = random_params(rng)
-        if _time.monotonic() - start > timeout_seconds:
+        if rows and _time.monotonic() - start > timeout_seconds:
             break
         cv = cross_validate(indexed, folds, params).first()
-        if _time.monotonic() - start > timeout_seconds:
-            break
         p = asdict(params)
         rows.append((trial, p["n_estimators"], p["max_depth"], p["learning_rate"], p["subsample"], p["colsample"],
                      p["reg_alpha"], p["reg_lambda"], float(cv["mean_auc"])))

@@ -33,7 +33,7 @@ def device_checks() -> list[tuple[str, Column]]:
     """Create-device rules per field, as (field, fails) pairs in field-name order."""
     atm = F.col("atm_id")
     return [
-        ("atm_id", atm.isNull() | (F.length(atm) > 20) | _blank(atm) | ~atm.rlike(r"^[A-Za-z0-9_-]+$")),
+        ("atm_id", atm.isNull() | (F.length(atm) > 20) | _blank(atm) | ~atm.rlike(r"^[A-Za-z0-9_-]+\z")),
         ("manufacturer", F.coalesce(F.length("manufacturer") > 50, F.lit(False))),
         ("model", F.coalesce(F.length("model") > 50, F.lit(False))),
         ("name", F.col("name").isNull() | (F.length("name") > 100) | _blank("name")),

@@ -225,7 +225,7 @@ def score_ids(spark: SparkSession, root: str, ids: DataFrame, as_of, model, scal
 
 
 def score_devices(spark: SparkSession, root: str, as_of=REPORT_AS_OF, models_dir: str | None = None,
-                  train_if_missing: bool = True) -> DataFrame:
+                  train_if_missing: bool = False) -> DataFrame:
     model, scaler, _ = _model(spark, root, models_dir, train_if_missing)
     ids = _requested_ids(spark, registry(spark, root), EXTRA_SCORE_IDS)
     scored, _ = score_ids(spark, root, ids, as_of, model, scaler)
@@ -233,7 +233,7 @@ def score_devices(spark: SparkSession, root: str, as_of=REPORT_AS_OF, models_dir
 
 
 def failure_scoring(spark: SparkSession, root: str, as_of=REPORT_AS_OF, models_dir: str | None = None,
-                    train_if_missing: bool = True, out: str | None = None) -> DataFrame:
+                    train_if_missing: bool = False, out: str | None = None) -> DataFrame:
     """Score every registered machine, write the predictions table and append to the log."""
     out = out or run_folder(spark, "failure_scoring")
     model, scaler, version = _model(spark, root, models_dir, train_if_missing)
@@ -276,7 +276,7 @@ def _append_log(rows: DataFrame, log: str, version) -> None:
         "atm_id",
         "scored_at",
         F.lit(None if version is None else f"v{version}").cast("string").alias("model_version"),
-        F.when(F.col("prediction_available"), F.round("failure_probability", 3)).alias("failure_probability"),
+        F.when(F.col("prediction_available"), F.col("failure_probability")).alias("failure_probability"),
         "prediction_available",
         "reason",
     ).write.mode("append").parquet(log)
@@ -310,7 +310,7 @@ def risk_alerts(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame
 
 
 def prediction_refresh(spark: SparkSession, root: str, as_of=REFRESH_AS_OF, ttl_seconds=300,
-                       models_dir: str | None = None, train_if_missing: bool = True, out: str | None = None) -> DataFrame:
+                       models_dir: str | None = None, train_if_missing: bool = False, out: str | None = None) -> DataFrame:
     """Reuse predictions younger than ``ttl_seconds`` and rescore the other machines."""
     out = out or run_folder(spark, "prediction_refresh")
     dev = registry(spark, root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.columns import utc_date
@@ -22,7 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The table at ``path``, or None if nothing was stored there yet."""
+    try:
+        return spark.read.parquet(path) if path_exists(spark, path) else None
+    except AnalysisException as error:
+        # A partitioned table to which only empty batches were written has no file.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def write_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
