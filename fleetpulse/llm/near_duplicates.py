@@ -11,7 +11,8 @@ Signatures are banded, and texts that share a band are compared by their whole
 bags. Comparing all texts of a band would grow with the square of its size. Instead
 each large band names a few texts, those that meet most others, and compares the rest
 to them; whatever is linked that way needs no comparison among itself. Bands whose
-texts aren't all linked go another round without the named ones. As soon as a band has
+texts aren't all linked go another round without the named ones, and name twice as
+many, so the number of rounds grows with the logarithm of a band. As soon as a band has
 few unlinked pairs for its size, all of them are compared.
 """
 
@@ -136,9 +137,11 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidate_pairs(members: DataFrame, names: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare now, and the members of bands that need another round.
 
+    A large band names ``names`` of its texts.
+
     ``members`` has ``bucket``, ``id``, ``meets`` and ``part``, what ``id`` is linked to.
     """
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("part_size"))
@@ -152,7 +155,7 @@ def _candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # The smallest parts first: what meets most others when nothing is linked yet, later what is left over.
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("part_size", F.desc("meets"), "id"))
-    named = members.where("NOT few").join(parts, ["bucket", "part"]).withColumn("rank", rank).where(F.col("rank") <= _NAMED)
+    named = members.where("NOT few").join(parts, ["bucket", "part"]).withColumn("rank", rank).where(F.col("rank") <= names)
     named = named.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
     pairs = members.where("NOT few").join(named, "bucket").where("part != other_part").select(*pair)
     rest = members.where("NOT few").join(named.select("bucket", F.col("other").alias("id")), ["bucket", "id"], "left_anti")
@@ -183,12 +186,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     bags = write_snapshot(bags.dropDuplicates(["id"]), folder)
 
     tested = parts = None
+    names = _NAMED
     while tested is None or not members.isEmpty():
         if parts is None:
             placed = members.withColumn("part", F.col("id"))
         else:
             placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-        pairs, members = _candidate_pairs(write_snapshot(placed, folder))
+        pairs, members = _candidate_pairs(write_snapshot(placed, folder), names)
+        names *= 2
         pairs = write_snapshot(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), folder)
         with_bags = pairs.join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
         with_bags = with_bags.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
