@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import ts_lit
-
+from fleetpulse.functions.columns import READING_COLUMNS, ts_lit
 from fleetpulse.operators import ingest
 from fleetpulse.plans.defaults import REPORT_AS_OF
 from fleetpulse.session import run_folder
 from fleetpulse.sources import payloads as pl
-from fleetpulse.sources.store import append_new, read_if_exists, with_date, write_snapshot
+from fleetpulse.sources.store import batch_name, read_if_exists, with_date, write_once, write_snapshot
 from fleetpulse.sources.tables import read_table, readings, registry
 
 
@@ -27,31 +26,30 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     return pl.validate_payloads(read_table(spark, root, "telemetry_payloads"))
 
 
-def ingest_batch(payloads: DataFrame, dev: DataFrame, stored: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Accept a payload batch into ``out/readings`` (date partitions) and quarantine the rest.
+def ingest_batch(payloads: DataFrame, dev: DataFrame, stored: DataFrame, out: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Accept a payload batch into ``out/readings``, by batch and UTC date, and quarantine the rest.
 
-    Keys appended by earlier runs into the same store count as stored, so
-    running the same batch again adds nothing. Returns (accepted, rejects, report).
+    Keys that other batches brought into the same store count as stored. What is stored
+    of this batch stays as it is, so running it again, also after a stop midway, adds
+    only what is missing. Finish a stopped batch before the next one. Returns the
+    batch's accepted readings and all readings known before it.
     """
-    spark = payloads.sparkSession
     store = f"{out}/readings"
-    previous = read_if_exists(spark, store)
-    seen = stored if previous is None else stored.select("atm_id", "time").unionByName(previous.select("atm_id", "time"))
-    accepted, rejects = ingest.accept_payloads(payloads, dev, seen)
-    accepted = write_snapshot(accepted, f"{out}/work/accepted")
-    rejects = write_snapshot(rejects, f"{out}/work/rejected")
-    append_new(with_date(accepted), store, ["atm_id", "time"], ["date"])
-    rejects.write.mode("append").parquet(f"{out}/quarantine")
-    report = ingest.ingest_report(accepted, rejects)
-    return accepted, rejects, report
+    previous = read_if_exists(payloads.sparkSession, store)
+    before = stored.select(*READING_COLUMNS)
+    if previous is not None:
+        before = before.unionByName(previous.where(F.col("batch") != batch).select(*READING_COLUMNS))
+    accepted, rejects = ingest.accept_payloads(payloads, dev, before)
+    accepted = write_once(with_date(accepted), store, batch, ["date"]).drop("date")
+    rejects = write_once(rejects, f"{out}/quarantine", batch)
+    write_once(ingest.ingest_report(accepted, rejects), f"{out}/report", batch)
+    return accepted, before
 
 
 def telemetry_ingest_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "telemetry_ingest")
-    accepted, _, report = ingest_batch(
-        read_table(spark, root, "telemetry_payloads"), registry(spark, root), readings(spark, root), out
-    )
-    write_snapshot(report, f"{out}/report")
+    payloads = read_table(spark, root, "telemetry_payloads")
+    accepted, _ = ingest_batch(payloads, registry(spark, root), readings(spark, root), out, batch_name(payloads))
     return accepted
 
 

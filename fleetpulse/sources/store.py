@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import utc_date
 
@@ -61,6 +62,32 @@ def append_new(df: DataFrame, store: str, key: list[str], partition_by: list[str
     return new
 
 
+def batch_name(batch: DataFrame) -> str:
+    """A name made from the rows of ``batch``: the same rows in any order give the same name."""
+    total = F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))
+    count, code = batch.agg(F.count("*"), F.coalesce(total, F.lit(0))).first()
+    return f"rows{count}-{int(code) % (1 << 64):016x}"
+
+
+def write_once(df: DataFrame, store: str, batch: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The rows of ``batch`` in ``store``, which are those of ``df`` if it has none yet.
+
+    Rows are written beside the store and moved into it when all are there. A job that
+    stops midway leaves no part of a batch, and a second run leaves stored rows alone.
+    """
+    spark = df.sparkSession
+    path = f"{store}/batch={batch}"
+    if not path_exists(spark, path):
+        staged = f"{store}-staging/{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*(partition_by or [])).parquet(staged)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(hadoop.Path(store))
+        if not files.rename(hadoop.Path(staged), hadoop.Path(path)):
+            raise OSError(f"could not move {staged} to {path}")
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def with_date(df: DataFrame, time_col: str = "time") -> DataFrame:
     """Add the UTC ``date`` partition column of ``time_col``."""
     return df.withColumn("date", utc_date(time_col))
