@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -32,7 +34,7 @@ from fleetpulse.sources.store import write_snapshot
 
 CAPACITY = 2048
 GROUP_PIECES = 8192
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 # Where white space comes before and after a space, a word's ids depend on its neighbours.
 _JOINED_SPACE = re.compile(r"\s \s|\s $")
 
@@ -45,12 +47,14 @@ class _Encoder(dict):
     """
 
     def __init__(self, spec: str):
+        # Spark gives a task one core, so threads of the tokenizer would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(spec)
         self.by_word = (json.loads(spec).get("pre_tokenizer") or {}).get("type") == "ByteLevel"
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def texts(self, texts: list[str]) -> list[bytes]:
         plain = [self.by_word and not _JOINED_SPACE.search(t) for t in texts]
@@ -58,7 +62,7 @@ class _Encoder(dict):
         heads = self._encode([w[0] for w in words])
         if len(self) > _CACHED_WORDS:
             self.clear()
-        new = list(set().union(*(w[1:] for w in words)) - self.keys())
+        new = [w for w in set().union(*(w[1:] for w in words)) if w not in self]
         self.update(zip(new, self._encode([f" {w}" for w in new])))
         return [head + b"".join(map(self.__getitem__, w[1:])) for head, w in zip(heads, words)]
 
