@@ -81,12 +81,15 @@ def test_passages_tie_documents(docs, none):
 
 
 def test_compact_windows_cover_every_stretch_once():
-    hashes = np.random.default_rng(3).permutation(60).astype(np.uint64)
-    windows = list(zip(*repeated_passages.compact_windows(hashes, 7)))
-    for i in range(60):
-        for j in range(i + 6, 60):
-            least = i + int(np.argmin(hashes[i : j + 1]))
-            assert [c for a, c, b in windows if a <= i <= c <= j <= b] == [least]
+    # Two texts of 40 and 20 hashes with a zero between them.
+    hashes = np.insert(np.random.default_rng(3).permutation(60) + 1, 40, 0).astype(np.uint64)
+    windows = list(zip(*repeated_passages.compact_windows(hashes, 7, 40)))
+    assert not any(a <= 40 <= b for a, _, b in windows)
+    for start, end in ((0, 40), (41, 61)):
+        for i in range(start, end):
+            for j in range(i + 6, end):
+                least = i + int(np.argmin(hashes[i : j + 1]))
+                assert [c for a, c, b in windows if a <= i <= c <= j <= b] == [least]
 
 
 def test_packing_places_every_token_once(docs, none, tmp_path):
