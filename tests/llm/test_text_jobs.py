@@ -179,3 +179,15 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "A & B\n\none two xy\n\nthree", 2: "First", 3: "Second", 4: ""}
     assert main_text.shared_lines([1, 2, 3, 2], [2, 3, 1]) == [1, 2]
+
+
+def test_main_text_of_copied_pages(spark):
+    template = "<body><div>Top line</div><p>{}</p><div>Bottom line</div></body>"
+    rows = [
+        *((i, f"http://a/1?visit={i}", f"<nav>Visit {i}</nav>" + template.format("First")) for i in (1, 2, 3)),
+        (4, "http://a/2", template.format("Second")),
+        *((i, f"http://b/{i}", template.format("Alone")) for i in (5, 6)),
+    ]
+    found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    alone = "Top line\n\nAlone\n\nBottom line"
+    assert found == {1: "First", 2: "First", 3: "First", 4: "Second", 5: alone, 6: alone}
