@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from fleetpulse.sources.store import read_if_exists
 
-RULES_VERSION = 1
+RULES_VERSION = 2
+
+# A key reaches to its END line. Where that is missing, it ends with its header lines and
+# what looks like base64: long runs, and shorter ones that fill a line or are padded.
+_BREAK = r"""(?:\\[rn]|[\s>#*"',|])++"""
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z]+-[A-Za-z]+:\x20[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}(?:[A-Za-z0-9+/]{{16,}}+=*+|[A-Za-z0-9+/]++=++|(?<=\n)[A-Za-z0-9+/]++(?=\s*?(?:\n|\Z))))*+)"
+)
 
 # Kind, pattern, the group whose length counts (0: the whole match) and its least length.
 RULES = (
@@ -30,7 +40,7 @@ RULES = (
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", _PRIVATE_KEY, 0, 1),
 )
 KINDS = tuple(kind for kind, *_ in RULES)
 _LEDGER = "blob string, rules_version int, findings array<struct<start:long,kind_no:int,end:long>>"

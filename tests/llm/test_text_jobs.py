@@ -153,6 +153,22 @@ def test_secrets_are_scanned_once_and_hidden(spark, tmp_path):
         assert spark.read.parquet(ledger).count() == 3
 
 
+def test_private_keys_are_hidden_whole(spark, tmp_path):
+    # Made-up keys: the letters stand for no real one.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(["MIIEabcd+/" * 6] * 3 + ["Qw"])
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n"
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nplain words": "a\n[secret]\nplain words",
+        f"a\n{begin}\n{header}{body}\nplain words": "a\n[secret]\nplain words",
+        f"a {begin}\n{body}\n\nb {begin}\n{body}\n{end} c": "a [secret]\n\nb [secret] c",
+        f'{{"key": "{begin}\\n{body[:60]}\\nQw==\\n"}}': '{"key": "[secret]\\n"}',
+        f"{begin} marks a key": "[secret] marks a key",
+    }
+    found = secret_scans.scan(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path / "ledger"))
+    hidden = found.select("text", secret_scans.redact(found["text"], found["findings"]).alias("hidden"))
+    assert {r.text: r.hidden for r in hidden.collect()} == texts
+
+
 def test_license_notices(spark, none):
     rows = [(1, "x " * 30 + license_scans.NOTICES["GPL-3.0"] + " y" * 30), (2, None), (3, "all other text " * 9)]
     found = license_scans.scan(spark.createDataFrame(rows, "doc_id long, text string"), license_scans.notices(spark)).collect()
