@@ -42,8 +42,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the tokens of all documents in as few training sequences as possible."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file()))
+    """Places the tokens of all documents in as few training sequences as possible.
+
+    Each row holds the token ids of one piece; ``packing.sequences`` joins them.
+    """
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(), with_ids=True))
 
 
 STAGES = [
