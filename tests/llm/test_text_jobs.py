@@ -176,6 +176,15 @@ def test_license_notices(spark, none):
     assert license_scans.scan(none, license_scans.notices(spark)).count() == 0
 
 
+def test_license_families_are_told_apart(spark):
+    notices = license_scans.NOTICES
+    rows = [(name, f"{prose(7, 40)} {text} {prose(8, 40)}") for name, text in notices.items()]
+    rows += [("GPL-2.0-or-later GPL-3.0-or-later", notices["GPL-2.0-or-later"] + " " + notices["GPL-3.0-or-later"])]
+    found = license_scans.scan(spark.createDataFrame(rows, "doc_id string, text string"), license_scans.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, part) for name, _ in rows for part in name.split())
+    assert [(r.first_word, r.end_word) for r in found if r.doc_id == "All-rights-reserved"] == [(40, 43)]
+
+
 def test_classifier_tells_held_out_texts_apart(spark):
     good = [(i, prose(i, 80)) for i in range(60)]
     bad = [(100 + i, prose(i + 500, 80).upper().replace(" ", "!! ")) for i in range(40)]
