@@ -80,6 +80,17 @@ def test_passages_tie_documents(docs, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_every_passage_keeps_a_place():
+    # Places of two documents in a long chain, less than 20 words apart.
+    at = np.cumsum(np.random.default_rng(5).integers(1, 20, 200))
+    pairs = np.array([(2, 1, x + 7, x) for x in at], repeated_passages._PAIR)
+    kept = repeated_passages._ends_of_stretches(pairs)["at"]
+    least = repeated_passages.WORDS - repeated_passages.SHINGLE + 1
+    assert len(kept) < len(at)
+    assert all(((kept >= x) & (kept < x + least)).any() for x in range(at[0] + 7, at[-1] + 7 - least))
+    assert len(repeated_passages._ends_of_stretches(pairs[:0])) == 0
+
+
 def test_compact_windows_cover_every_stretch_once():
     # Two texts of 40 and 20 hashes with a zero between them.
     hashes = np.insert(np.random.default_rng(3).permutation(60) + 1, 40, 0).astype(np.uint64)
