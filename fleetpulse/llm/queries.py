@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, license_scans, main_text, near_duplicates, packing
-from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, repeated_passages, secret_scans
+from fleetpulse.llm import decontamination, fill_in_middle, license_scans, main_text, near_duplicates, packing
+from fleetpulse.llm import personal_data, quality_classifier, quality_rules, repeated_bytes, repeated_passages, secret_scans
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -97,3 +97,21 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def passage_copies(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return repeated_passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document, and the words that give it away, by kind and place."""
+    found = personal_data.find(read_table(spark, root, "documents").select("doc_id", "text"))
+    kinds = personal_data.KINDS[:4]
+    return found.select(
+        "doc_id",
+        *(personal_data.counted(F.col("personal_data"), kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(personal_data.listed(F.col("personal_data"), kinds).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, with checksums of the output and its way back."""
+    examples = fill_in_middle.transform(read_table(spark, root, "documents"))
+    return fill_in_middle.restore(examples).drop("text").withColumnRenamed("text_sha256", "restored_sha256")
