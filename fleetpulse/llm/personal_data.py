@@ -41,26 +41,34 @@ def _running(steps: Column) -> Column:
     """The total before each element. Sums run in blocks, since appending copies the list."""
     grow = lambda done, x: F.array_append(done, F.element_at(done, -1) + x)
     scan = lambda xs, first: F.slice(F.aggregate(xs, F.array(first), grow), 1, F.size(xs))
-    blocks = F.transform(F.sequence(F.lit(0), F.size(steps) - 1, F.lit(_BLOCK)), lambda at: F.slice(steps, at + 1, _BLOCK))
+    cut = lambda steps: F.transform(F.sequence(F.lit(0), F.size(steps) - 1, F.lit(_BLOCK)), lambda at: F.slice(steps, at + 1, _BLOCK))
     zero = F.lit(0).cast("long")
-    totals = scan(F.transform(blocks, lambda xs: F.aggregate(xs, zero, lambda a, x: a + x)), zero)
-    return F.flatten(F.zip_with(blocks, totals, scan))
+    totals = lambda blocks: scan(F.transform(blocks, lambda xs: F.aggregate(xs, zero, lambda a, x: a + x)), zero)
+    return _once(_once(steps, cut), lambda blocks: F.flatten(F.zip_with(blocks, totals(blocks), scan)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _located(text: Column, pattern: str) -> Column:
     """All matches with start and end in code points, and the text on both sides."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
     size = lambda x: F.length(x).cast("long")
-    starts = _running(F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, m: size(gap) + size(m)))
 
-    def span(value: Column, i: Column) -> Column:
+    def spans(found: Column) -> Column:
+        matches, between = found["matches"], found["between"]
+        steps = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, m: size(gap) + size(m))
+        return F.when(F.size(matches) > 0, _once(_running(steps), lambda starts: F.transform(matches, lambda m, i: span(m, i, starts, between))))
+
+    def span(value: Column, i: Column, starts: Column, between: Column) -> Column:
         before, after = F.get(between, i), F.get(between, i + 1)
         start = F.get(starts, i) + size(before)
         near = F.struct(F.substring(before, -_BESIDE_CHARS, _BESIDE_CHARS).alias("before"), F.substring(after, 1, _BESIDE_CHARS).alias("after"))
         return F.struct(start.alias("start"), (start + size(value)).alias("end"), value.alias("value"), near.alias("near"))
 
-    return F.when(F.size(matches) > 0, F.transform(matches, span))
+    both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("between"))
+    return _once(both, spans)
 
 
 def _luhn(digits: Column) -> Column:
@@ -74,10 +82,12 @@ def _entities(text: Column) -> Column:
     """Personal data by form, as (start, kind_no, end, entity, near); null if there is none."""
     digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
     count = lambda x: F.length(digits(x))
+    # Cheap tests come first, since most texts hold no personal data.
+    numbers = text.rlike(r"[0-9][0-9.\x20-]{6}")
     kinds = (
         (text.contains("@"), _EMAIL, lambda x: F.lit(True), F.lower),
-        (text.rlike(_IP), _IP, lambda x: x.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), lambda x: x),
-        (text.rlike(_CARD), _CARD, lambda x: F.when(count(x).between(14, 19), _luhn(digits(x))).otherwise(False), digits),
+        (numbers & text.rlike(_IP), _IP, lambda x: x.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), lambda x: x),
+        (numbers & text.rlike(_CARD), _CARD, lambda x: F.when(count(x).between(14, 19), _luhn(digits(x))).otherwise(False), digits),
         (text.contains("+"), _PHONE, lambda x: count(x).between(10, 15), digits),
     )
 
@@ -87,8 +97,7 @@ def _entities(text: Column) -> Column:
         return F.coalesce(F.when(may_hold, F.transform(kept, name)), F.array())
 
     found = [spans(k, *kind) for k, kind in enumerate(kinds)]
-    every = F.array_sort(F.concat(*found))
-    return F.when(F.size(every) > 0, every)
+    return _once(F.array_sort(F.concat(*found)), lambda every: F.when(F.size(every) > 0, every))
 
 
 def _words_near(near: Column) -> Column:

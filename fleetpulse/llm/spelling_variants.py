@@ -21,6 +21,7 @@ _NO_LETTERS = "[^A-Za-zÀ-ÿ]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words of up to 16 characters end in stretches of two; longer ones are rare enough to stop at an eighth.
 _STRETCHES = 8
+_SHORT = 64
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_chars: int = 6, least_count: int = 5) -> DataFrame:
@@ -49,6 +50,15 @@ def _kept_chunks(word: Column, chars: Column, extra: int) -> Column:
     return F.transform(F.sequence(F.lit(0), stretches - 1), around)
 
 
+def _one_edit(a: Column, b: Column) -> Column:
+    """Whether one edit leads from ``a`` to ``b``, which is as long or one character longer."""
+    same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+    at = F.array_position(same, False).cast("int")
+    rest = F.substr(a, F.when(F.length(a) == F.length(b), at + 1).otherwise(at)) == F.substr(b, at + 1)
+    # The distance takes a time that grows with the square of the length.
+    return F.when(F.length(b) <= _SHORT, F.levenshtein(a, b, 1) == 1).otherwise((at > 0) & rest)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of distinct ``word`` values that are one edit apart, in both directions.
 
@@ -58,8 +68,8 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select("word", "n", F.explode(_kept_chunks(F.col("word"), chars, 0)).alias("code"))
     both = F.concat(_kept_chunks(F.col("word"), chars, 0), _kept_chunks(F.col("word"), chars - 1, 1))
     grams = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(both).alias("code"))
-    ahead = (F.length("word") < F.length("near")) | (F.col("word") < F.col("near"))
-    pairs = chunks.join(grams, "code").where(ahead & (F.levenshtein("word", "near", 1) == 1))
+    ahead = (F.length("near") - F.length("word") == 1) | ((F.length("near") == F.length("word")) & (F.col("word") < F.col("near")))
+    pairs = chunks.join(grams, "code").where(ahead & _one_edit(F.col("word"), F.col("near")))
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     turned = F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.explode(turned).alias("p")).select("p.*")
