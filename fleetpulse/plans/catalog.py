@@ -11,6 +11,7 @@ from importlib import resources
 
 from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports, write_path
 from fleetpulse.streaming import jobs as streaming
+from fleetpulse.streaming import live
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -103,11 +104,13 @@ JOBS = {
     "prediction_refresh": prediction.prediction_refresh,
     "stream_latest": streaming.stream_latest,
     "stream_recent_readings": streaming.stream_recent_readings,
-    "stream_status_changes": streaming.stream_status_changes,
+    "stream_status_changes": live.stream_status_changes,
+    "alert_generation_stream": live.alert_generation_stream,
+    "event_feed_stream": live.event_feed_stream,
     "event_rates_stream": streaming.event_rates_stream,
     "request_rates_stream": streaming.request_rates_stream,
     "telemetry_ingest_stream": streaming.telemetry_ingest_stream,
-    "stream_silence": streaming.stream_silence,
+    "stream_silence": live.stream_silence,
     "scheduled_scoring_stream": streaming.scheduled_scoring_stream,
     "ingest_and_alert": write_path.ingest_and_alert,
 }
