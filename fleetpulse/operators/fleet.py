@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import (
     MICROS_PER_DAY,
+    MICROS_PER_HOUR,
     count_when,
     has_code,
     id_region,
+    micros,
     round_half_up,
     safe_pct,
     to_micros,
     utc_weekday,
 )
+from fleetpulse.functions.sequence import with_neighbour
 from fleetpulse.operators.timeseries import between, latest_readings, today
 from fleetpulse.sources.tables import distinct_readings
 
@@ -258,3 +261,39 @@ def analytics_report(dev: DataFrame, tel: DataFrame, alerts: DataFrame, as_of) -
         ).alias("trends")
     )
     return overview.crossJoin(cash).crossJoin(status).crossJoin(location).crossJoin(trends)
+
+
+SITE_LEVELS = ("region", "manufacturer", "model")
+
+
+def reliability_report(dev: DataFrame, tel: DataFrame) -> DataFrame:
+    """Outages, downtime and availability of the fleet, by site type, maker and model with subtotals.
+
+    A status lasts until the machine's next reading. Each reading adds the time since the one
+    before it, so no task needs a machine's whole history.
+    """
+    seq = with_neighbour(tel.select("atm_id", "time", "status"), ["atm_id"], "time", ["status"], dedup=True)
+    lasted = F.coalesce(micros("time") - micros(F.col("prev.time")), F.lit(0))
+    was_up = F.coalesce(F.col("prev.status") == "online", F.lit(True))
+    per_machine = seq.groupBy("atm_id").agg(
+        F.sum(lasted).alias("known"),
+        F.sum(F.when(was_up, 0).otherwise(lasted)).alias("down"),
+        F.count_if((F.col("status") != "online") & was_up).alias("outages"),
+    )
+    named = [F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit("Unknown")).alias(c) for c in SITE_LEVELS]
+    machines = dev.select("atm_id", *named).join(per_machine, "atm_id", "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    groups = machines.rollup(*SITE_LEVELS).agg(
+        F.grouping_id().alias("left_out"), F.count("*").alias("machines"), total("outages").alias("outages"), total("down").alias("down"), total("known").alias("known")
+    )
+    level = F.lit(len(SITE_LEVELS)) - F.bit_count("left_out")
+    hours = F.col("down") / F.lit(float(MICROS_PER_HOUR))
+    return groups.select(
+        level.cast("int").alias("level"),
+        *SITE_LEVELS,
+        "machines",
+        "outages",
+        hours.alias("downtime_hours"),
+        F.try_divide(F.lit(100.0) * (F.col("known") - F.col("down")), F.col("known")).alias("availability"),
+        F.try_divide(hours, F.col("outages")).alias("mean_outage_hours"),
+    )

@@ -18,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.features import FEATURES, apply_scaler
+from fleetpulse.functions.columns import MICROS_PER_HOUR, micros, utc_hour
+from fleetpulse.operators.features import CRITICAL_CODES, FEATURES, apply_scaler
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ def gbt_pipeline(params: Params = Params(), seed: int = 42) -> Pipeline:
     gbt = GBTClassifier(
         labelCol="label",
         featuresCol="features",
+        weightCol="weight",
         maxIter=int(params.n_estimators),
         maxDepth=int(params.max_depth),
         stepSize=float(params.learning_rate),
@@ -59,11 +61,15 @@ def class_counts(df: DataFrame) -> tuple[int, int]:
 
 
 def fit(train: DataFrame, params: Params = Params(), seed: int = 42) -> PipelineModel:
-    """Fit the classifier; fails when the training rows hold one class only."""
+    """Fit the classifier; fails when the training rows hold one class only.
+
+    Failures are rare, so each weighs as much as ``negatives / positives`` other rows.
+    """
     pos, neg = class_counts(train)
     if pos == 0 or neg == 0:
         raise ValueError(f"training rows hold one class only ({pos} positives, {neg} negatives)")
-    return gbt_pipeline(params, seed).fit(train.withColumn("label", F.col("label").cast("double")))
+    weight = F.when(F.col("label") == 1, neg / pos).otherwise(1.0)
+    return gbt_pipeline(params, seed).fit(train.withColumn("label", F.col("label").cast("double")).withColumn("weight", weight))
 
 
 def probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -347,3 +353,35 @@ def score_features(model: PipelineModel | None, features: DataFrame, scaler: Dat
     scaled = apply_scaler(features, scaler)
     return probabilities(model, scaled).select("atm_id", F.col("score").alias("failure_probability"))
 
+
+def prediction_accuracy(log: DataFrame, tel: DataFrame, hours: int = 4, least: float = 0.8) -> DataFrame:
+    """How logged predictions came true within ``hours``, per model version and hour of scoring.
+
+    A failure is a maintenance visit or a critical error. Failures are reduced to the first and
+    last one of each machine and stretch of ``hours``: what follows a score within that time lies
+    in its own stretch, after it, or in the next one. ``retrain`` marks an accuracy below ``least``.
+    """
+    span = hours * MICROS_PER_HOUR
+    failed = (F.col("status") == "maintenance") | ((F.col("status") == "error") & F.col("error_code").isin(CRITICAL_CODES))
+    stretch = F.floor(micros("time") / F.lit(span))
+    failures = tel.where(failed).groupBy("atm_id", stretch.alias("stretch")).agg(F.min(micros("time")).alias("first"), F.max(micros("time")).alias("last"))
+    newest = tel.agg(F.max(micros("time")).alias("newest"))
+
+    scored = micros("scored_at")
+    known = log.where("prediction_available AND failure_probability IS NOT NULL AND NOT isnan(failure_probability)")
+    known = known.join(F.broadcast(newest), scored + span <= F.col("newest")).withColumn("stretch", F.floor(scored / F.lit(span)))
+    same = failures.select("atm_id", "stretch", F.col("last").alias("same_last"))
+    following = failures.select("atm_id", (F.col("stretch") - 1).alias("stretch"), F.col("first").alias("next_first"))
+    known = known.join(same, ["atm_id", "stretch"], "left").join(following, ["atm_id", "stretch"], "left")
+    fails = F.coalesce(F.col("same_last") > scored, F.lit(False)) | F.coalesce(F.col("next_first") <= scored + span, F.lit(False))
+    said = F.col("failure_probability") > 0.5
+    counts = known.select("model_version", utc_hour("scored_at").alias("hour"), fails.alias("fails"), said.alias("said")).groupBy("model_version", "hour").agg(
+        F.count("*").alias("predictions"), F.count_if(F.expr("said AND fails")).alias("tp"), F.count_if(F.expr("said AND NOT fails")).alias("fp"),
+        F.count_if(F.expr("NOT said AND fails")).alias("fn"), F.count_if(F.expr("NOT said AND NOT fails")).alias("tn"),
+    )
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    accuracy = (F.col("tp") + F.col("tn")) / F.col("predictions")
+    return counts.select(
+        "*", accuracy.alias("accuracy"), share(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        share(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"), (accuracy < least).alias("retrain"),
+    )

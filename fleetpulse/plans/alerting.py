@@ -113,3 +113,9 @@ def notification_routing(spark: SparkSession, root: str) -> DataFrame:
 def notification_outbox(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "notification_outbox")
     return write_snapshot(al.notification_outbox(read_table(spark, root, "alert_log")), f"{out}/outbox")
+
+
+def alert_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each rule's alerts are acknowledged and resolved, with all updates applied."""
+    current, _ = al.fold_updates(read_table(spark, root, "alert_log"), read_table(spark, root, "alert_updates"))
+    return al.response_times(current)

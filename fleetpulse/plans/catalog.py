@@ -29,6 +29,7 @@ JOBS = {
     "network_failure_streaks": reports.network_failure_streaks,
     "fleet_summary": reports.fleet_summary,
     "fleet_summary_detailed": reports.fleet_summary_detailed,
+    "reliability_report": reports.reliability_report,
     "regional_availability": reports.regional_availability,
     "fleet_overview": reports.fleet_overview,
     "cash_distribution": reports.cash_distribution,
@@ -50,6 +51,7 @@ JOBS = {
     "alert_generation": alerting.alert_generation,
     "list_alerts": alerting.list_alerts,
     "alert_update_merge": alerting.alert_update_merge,
+    "alert_response_times": alerting.alert_response_times,
     "alert_stats": alerting.alert_stats,
     "recent_alerts": alerting.recent_alerts,
     "notification_routing": alerting.notification_routing,
@@ -90,6 +92,7 @@ JOBS = {
     "cross_validate_model": prediction.cross_validate_model,
     "tune_failure_model": prediction.tune_failure_model,
     "failure_model_training": prediction.failure_model_training,
+    "model_retraining": prediction.model_retraining,
     "ranking_metrics": prediction.ranking_metrics,
     "classification_report": prediction.classification_report,
     "feature_window": prediction.feature_window,
@@ -101,6 +104,7 @@ JOBS = {
     "high_risk_devices": prediction.high_risk_devices,
     "prediction_summary": prediction.prediction_summary,
     "risk_alerts": prediction.risk_alerts,
+    "prediction_accuracy": prediction.prediction_accuracy,
     "prediction_refresh": prediction.prediction_refresh,
     "stream_latest": streaming.stream_latest,
     "stream_recent_readings": streaming.stream_recent_readings,

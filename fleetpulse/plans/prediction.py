@@ -2,8 +2,7 @@
 
 Models live in a model store folder (default ``<work root>/models``): each
 training run writes ``v<N>/`` with the fitted pipeline, its scaler and its
-test metrics, and refreshes ``latest/``. Scoring jobs load ``latest``; when
-the store is empty they train a model from the same tables first.
+test metrics, and then names it in ``latest/``. Scoring jobs load that version.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from fleetpulse.operators import model as mdl
 from fleetpulse.operators.features import FEATURES
 from fleetpulse.plans.defaults import REPORT_AS_OF
 from fleetpulse.session import run_folder, work_root
-from fleetpulse.sources.store import path_exists, read_if_exists, write_snapshot
+from fleetpulse.sources.store import write_snapshot
 from fleetpulse.sources.tables import read_table, readings, registry
 
 REFRESH_AS_OF = "2026-03-30 18:02:00"
@@ -32,39 +31,41 @@ def models_folder(spark: SparkSession, models_dir: str | None = None) -> str:
     return models_dir or f"{work_root(spark)}/models"
 
 
-def _next_version(spark: SparkSession, folder: str) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return 1
-    versions = [s.getPath().getName() for s in fs.listStatus(p)]
-    nums = [int(v[1:]) for v in versions if v.startswith("v") and v[1:].isdigit()]
-    return max(nums, default=0) + 1
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in ``folder``, by name; nothing if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
 
 
 def save_model(model: PipelineModel, scaler: DataFrame, metrics: DataFrame, folder: str) -> int:
-    """Write the model with its scaler and metrics as a new version and as ``latest``."""
-    spark = scaler.sparkSession
-    version = _next_version(spark, folder)
-    for target in (f"{folder}/v{version}", f"{folder}/latest"):
-        model.write().overwrite().save(f"{target}/model")
-        scaler.write.mode("overwrite").parquet(f"{target}/scaler")
-        metrics.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(f"{target}/metrics")
+    """Write the model with its scaler and metrics as a new version, which nobody loads yet."""
+    version = 1 + max((int(name[1:]) for name in _names(scaler.sparkSession, folder) if name[1:].isdigit()), default=0)
+    target = f"{folder}/v{version}"
+    model.write().save(f"{target}/model")
+    scaler.write.parquet(f"{target}/scaler")
+    metrics.withColumn("version", F.lit(version)).write.parquet(f"{target}/metrics")
     return version
 
 
+def promote(spark: SparkSession, folder: str, version: int) -> None:
+    """Make ``version`` the latest one.
+
+    An empty file with the next number names it. Files appear at once or not at all, so a
+    reader gets the model and the scaler of one version, the old or the new.
+    """
+    number = len(_names(spark, f"{folder}/latest"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/latest/{number:08d}-v{version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
 def load_latest(spark: SparkSession, folder: str):
-    """(model, scaler, version) of the latest saved model, or (None, None, None)."""
-    latest = f"{folder}/latest"
-    if not path_exists(spark, f"{latest}/model"):
+    """(model, scaler, version) of the latest model, or (None, None, None)."""
+    promoted = _names(spark, f"{folder}/latest")
+    if not promoted:
         return None, None, None
-    model = PipelineModel.load(f"{latest}/model")
-    scaler = spark.read.parquet(f"{latest}/scaler")
-    metrics = read_if_exists(spark, f"{latest}/metrics")
-    version = metrics.select("version").first()[0] if metrics is not None else None
-    return model, scaler, version
+    name = promoted[-1].split("-")[1]
+    return PipelineModel.load(f"{folder}/{name}/model"), spark.read.parquet(f"{folder}/{name}/scaler"), int(name[1:])
 
 
 def failure_labels(spark: SparkSession, root: str, hours=4, direction="after") -> DataFrame:
@@ -122,6 +123,7 @@ def _train_and_save(split: DataFrame, params: mdl.Params, folder: str):
     metrics = summary.crossJoin(report.agg(F.collect_list(F.struct(*report.columns)).alias("classification_report")))
     version = save_model(model, scaler, metrics, folder)
     curve.write.mode("overwrite").parquet(f"{folder}/v{version}/test_curve")
+    promote(split.sparkSession, folder, version)
     return mdl.importances(model), version
 
 
@@ -328,3 +330,45 @@ def prediction_refresh(spark: SparkSession, root: str, as_of=REFRESH_AS_OF, ttl_
     _append_log(scored, f"{out}/prediction_log", version)
     fresh_rows = scored.select("atm_id", F.lit("scored").alias("source"), "failure_probability", "scored_at")
     return cached.unionByName(fresh_rows)
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return mdl.prediction_accuracy(read_table(spark, root, "prediction_log"), readings(spark, root))
+
+
+#: Each model learns from the samples up to its time; both are tested on those after ``RETRAIN_TEST_FROM``.
+RETRAIN_UNTIL = {"current": "2026-03-19 20:00:00", "new": "2026-03-26 20:00:00"}
+RETRAIN_TEST_FROM = "2026-03-27 00:00:00"
+
+
+def model_retraining(spark: SparkSession, root: str, params: mdl.Params = mdl.Params(), until: dict[str, str] = RETRAIN_UNTIL,
+                     test_from=RETRAIN_TEST_FROM, out: str | None = None, models_dir: str | None = None) -> DataFrame:
+    """Train a model on newer readings, compare it with the current one and promote the better.
+
+    Returns a row for each model. One whose training samples hold a single class is neither
+    fitted nor saved, and has no ``roc_auc``.
+    """
+    out = out or run_folder(spark, "model_retraining")
+    folder = models_folder(spark, models_dir)
+    samples = _samples(spark, root, out)
+    test = samples.where(F.col("time") > ts_lit(test_from))
+    test_positives, test_negatives = mdl.class_counts(test)
+    rows, versions = [], {}
+    for name, last in until.items():
+        train = samples.where(F.col("time") <= ts_lit(last))
+        positives, negatives = mdl.class_counts(train)
+        auc = None
+        if positives and negatives:
+            scaler = write_snapshot(fx.standardize(train), f"{out}/scaler")
+            model = mdl.fit(fx.apply_scaler(train, scaler), params)
+            scored = write_snapshot(mdl.probabilities(model, fx.apply_scaler(test, scaler)).select("label", "score"), f"{out}/scores")
+            metrics, _ = mdl.ranking_metrics(scored)
+            auc = metrics.first()["roc_auc"]
+            versions[name] = save_model(model, scaler, metrics, folder)
+        weight = negatives / positives if positives else 1.0
+        rows.append((name, positives + negatives, positives, weight, test_positives + test_negatives, auc))
+    best = max(rows, key=lambda row: -1.0 if row[-1] is None else row[-1])[0]
+    if best in versions:
+        promote(spark, folder, versions[best])
+    schema = "model string, train_rows bigint, positives bigint, pos_weight double, test_rows bigint, roc_auc double"
+    return spark.createDataFrame(rows, schema).withColumn("promoted", F.col("model") == best)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import fleet, health, timeseries
 from fleetpulse.plans.defaults import REPORT_AS_OF, SAMPLE_IDS
+from fleetpulse.session import run_folder
+from fleetpulse.sources.store import write_snapshot
 from fleetpulse.sources.tables import read_table, readings, registry
 
 
@@ -133,3 +135,11 @@ def monitoring_health(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
 
 def device_snapshot(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     return health.device_snapshot(registry(spark, root), readings(spark, root), as_of)
+
+
+def reliability_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The reliability comparison, also exported as CSV with a header under ``out/csv``."""
+    out = out or run_folder(spark, "reliability_report")
+    report = write_snapshot(fleet.reliability_report(registry(spark, root), readings(spark, root)), out)
+    report.coalesce(1).write.option("header", True).mode("errorifexists").csv(f"{out}/csv")
+    return report

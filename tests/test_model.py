@@ -1,5 +1,6 @@
 """The failure model learns a planted signal, and a reloaded model scores the same."""
 
+import datetime as dt
 import random
 
 from pyspark.ml import PipelineModel
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import features as fx
 from fleetpulse.operators import model as mdl
 from fleetpulse.operators.features import FEATURES
+from fleetpulse.plans import prediction
 
 
 def _samples(spark, n=1500, seed=3):
@@ -49,3 +51,38 @@ def test_one_class_training_fails(spark):
     except ValueError:
         return
     raise AssertionError("training on one class must fail")
+
+
+def test_retraining_promotes_the_better_model(spark, tmp_path):
+    # Made-up readings: machines run hot before they fail. Early on, no machine fails.
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for machine in range(6):
+        for hour in range(24 * 12):
+            hot = hour > 72 and (hour + 11 * machine) % 30 in range(4)
+            status = "error" if hot else "online"
+            code = "E002" if hot else None
+            heat = 80.0 + rnd.random() if (hour + 1 + 11 * machine) % 30 in range(5) else 30.0
+            rows.append((f"ATM-T-{machine:04d}", start + dt.timedelta(hours=hour), status, 1, 50.0, 20.0, heat, 40.0, 40.0, "connected", 5, code, None))
+    schema = (
+        "atm_id string, time timestamp, status string, uptime_seconds int, cash_level_percent double, temperature_celsius double, "
+        "cpu_usage_percent double, memory_usage_percent double, disk_usage_percent double, network_status string, "
+        "network_latency_ms int, error_code string, error_message string"
+    )
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/telemetry_readings.parquet")
+    until = {"current": start + dt.timedelta(hours=70), "new": start + dt.timedelta(hours=200)}
+    models = str(tmp_path / "models")
+    retrain = lambda until: prediction.model_retraining(
+        spark, str(tmp_path), mdl.Params(n_estimators=3, max_depth=3), until, start + dt.timedelta(hours=204), models_dir=models
+    )
+    current, new = retrain(until).collect()
+    assert (current.positives, current.pos_weight, current.roc_auc, current.promoted) == (0, 1.0, None, False)
+    assert new.promoted and new.roc_auc > 0.7 and new.pos_weight == (new.train_rows - new.positives) / new.positives
+    assert prediction.load_latest(spark, models)[2] == 1
+
+    # The same samples give the same model, and then the current one stays.
+    current, new = retrain({"current": until["new"], "new": until["new"]}).collect()
+    assert current.roc_auc == new.roc_auc and current.promoted and not new.promoted
+    model, scaler, version = prediction.load_latest(spark, models)
+    assert version == 2 and scaler.count() == len(FEATURES) and mdl.importances(model).count() == len(FEATURES)
