@@ -11,7 +11,7 @@ from importlib import resources
 
 from fleetpulse.plans import alerting, ingest, monitoring, prediction, registry, reports, write_path
 from fleetpulse.streaming import jobs as streaming
-from fleetpulse.streaming import live
+from fleetpulse.streaming import breaches, live
 
 JOBS = {
     "latest_readings": reports.latest_readings,
@@ -111,6 +111,7 @@ JOBS = {
     "stream_status_changes": live.stream_status_changes,
     "alert_generation_stream": live.alert_generation_stream,
     "event_feed_stream": live.event_feed_stream,
+    "sustained_breaches_stream": breaches.sustained_breaches_stream,
     "event_rates_stream": streaming.event_rates_stream,
     "request_rates_stream": streaming.request_rates_stream,
     "telemetry_ingest_stream": streaming.telemetry_ingest_stream,

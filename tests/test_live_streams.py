@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import rules
 from fleetpulse.sources.tables import read_table
-from fleetpulse.streaming import live
+from fleetpulse.streaming import breaches, live
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 READING = (
@@ -151,3 +151,23 @@ def test_alerts_and_feed(spark, root, parts):
     assert {r.kind: r["count"] for r in got.groupBy("kind").count().collect()} == kinds
     named = got.where(F.get_json_object("value", "$.atm_id") == F.col("key")).count()
     assert named == sum(kinds.values()) == got.distinct().count()
+
+
+def test_monitoring_alerts(spark, tmp_path):
+    # One instance fills its memory for 8 minutes, the other one is busy from minute 3 on and goes down at the end.
+    rows = []
+    for minute in range(30):
+        at = minutes(minute)
+        free = 5.0 if 10 <= minute <= 18 else 50.0
+        rows += [("m1", "node_memory_MemAvailable_bytes", {}, at, free), ("m1", "node_memory_MemTotal_bytes", {}, at, 100.0)]
+        for cpu in ("0", "1"):
+            rows.append(("m2", "node_cpu_seconds_total", {"cpu": cpu, "mode": "idle"}, at, 60.0 * min(minute, 3)))
+        rows.append(("m2", "up", {}, at, float(minute < 28)))
+    schema = "instance string, metric string, labels map<string,string>, time timestamp, value double"
+    got = []
+    for part in (rows[:70], rows[66:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/metric_samples.parquet")
+        got = breaches.sustained_breaches_stream(spark, str(tmp_path), out=f"{tmp_path}/out").collect()
+    naive = lambda n: minutes(n).replace(tzinfo=None)
+    want = [("high_cpu", "m2", 8, 29, 13), ("high_memory", "m1", 10, 18, 15), ("target_down", "m2", 28, 29, 29)]
+    assert sorted((r.alert, r.instance, r.start, r.end, r.fired_at) for r in got) == [(a, i, *map(naive, times)) for a, i, *times in want]
