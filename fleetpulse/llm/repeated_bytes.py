@@ -37,7 +37,7 @@ _TEXT_AT_ONCE = 8 << 20
 _NO_ID = -(1 << 63)
 _PLACE = np.dtype([("start", "<u4"), ("size", "u1")])
 _OPEN = np.dtype([("start", "<u4"), ("size", "u1"), ("bucket", "<u4")])
-_RUNS = {"gram": "<u4", "hash": "<u4", "doc": "<u4", "start": "<u4", "size": "u1"}
+_RUNS = {"gram": "<u4", "hash": "<u8", "doc": "<u4", "start": "<u4", "size": "u1"}
 _EDGES = {"doc": "<u4", "start": "<u4", "size": "u1", "text": "u1"}
 
 
@@ -161,8 +161,8 @@ def _compare_runs(parts: int, key: tuple[pa.Scalar], table: pa.Table) -> pa.Tabl
     Runs that are not repeated are open if another document has their gram.
     """
     owners, own = _read(table, _RUNS)
-    gram = own["gram"].astype(np.uint64)
-    repeated = _first_owner(gram << np.uint64(32) | own["hash"], owners) < owners
+    gram = own["gram"]
+    repeated = _first_owner(own["hash"], owners) < owners
     is_open = ~repeated & ((_first_owner(gram, owners) < owners) | (_first_owner(gram, -owners) < -owners))
     known = np.concatenate([np.frombuffer(x.as_py(), "<i8").reshape(3, -1) for x in table.column("known")], axis=1)
     whole = _places(_PLACE, start=np.append(own["start"][repeated], known[1]), size=np.append(own["size"][repeated], known[2]))
@@ -213,7 +213,7 @@ def with_repeated_places(docs: DataFrame, length: int = LENGTH, id_col: str = "d
                 repeated = _first_owner(content, ids[rows]) < ids[rows]
                 known = np.stack([ids[rows], start, size])[:, repeated].astype("<i8").tobytes()
                 keep = ~repeated
-                sent = {"gram": gram[keep] >> np.uint64(32), "hash": content[keep] >> np.uint64(32), "start": start[keep], "size": size[keep]}
+                sent = {"gram": gram[keep] >> np.uint64(32), "hash": content[keep], "start": start[keep], "size": size[keep]}
                 sent = {name: values.astype(_RUNS[name]) for name, values in sent.items()}
                 yield _rows(ids, (gram[keep] % np.uint64(buckets)).astype(np.int64), rows[keep], sent, known)
 

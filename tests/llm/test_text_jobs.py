@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from fleetpulse.llm import decontamination, license_scans, main_text, near_duplicates, packing
+from fleetpulse.llm import arrays, decontamination, license_scans, main_text, near_duplicates, packing
 from fleetpulse.llm import quality_classifier, quality_rules, repeated_bytes, repeated_passages, secret_scans
 
 
@@ -57,6 +58,18 @@ def test_repeated_bytes_equal_brute_force(docs, none):
     assert repeated_bytes.remove_repeated(none).count() == 0
 
 
+def test_texts_around_a_common_string_stay(spark):
+    rng = random.Random(9)
+    # Texts meet at their 16-byte string with the least code. Of many, this one has a very small code.
+    data = np.frombuffer("".join(rng.choices("abcdefgh", k=1_000_000)).encode(), np.uint8)
+    at = np.arange(len(data) - 15)
+    first = int(np.argmin(arrays.span_hash(arrays.prefix_hash(data), at, at + 16)))
+    common = data[first : first + 16].tobytes().decode()
+    texts = ["".join(rng.choices("qrstuvwxyz", k=17)) + common + "".join(rng.choices("qrstuvwxyz", k=17)) for _ in range(300_000)]
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": texts}))
+    assert repeated_bytes.remove_repeated(docs).where("n_removed > 0").count() == 0
+
+
 def test_near_duplicates_form_classes(docs, none):
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs.unionAll(docs)).collect()}
     assert got == {i: 1 if i in (1, 2, 3) else i for i in TEXTS}
