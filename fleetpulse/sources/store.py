@@ -34,14 +34,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None = None, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a new snapshot under ``folder`` and return it read back.
 
     Reading back the written files cuts the lineage: later steps reuse the
     stored result instead of recomputing it.
     """
     path = f"{folder.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
