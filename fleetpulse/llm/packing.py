@@ -141,22 +141,29 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(taker: list[int], giver: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]] | None:
+class _Sums:
+    """Sizes of a sequence's pieces and pairs of pieces, sorted, each with its pieces."""
+
+    def __init__(self, own: list[int], lengths: list[int]):
+        self.single = sorted((lengths[i], (i,)) for i in own)
+        self.double = sorted((lengths[i] + lengths[j], (i, j)) for k, i in enumerate(own) for j in own[:k])
+        self.sizes = [size for size, _ in self.single], [size for size, _ in self.double]
+
+
+def _exchange(taker: _Sums, giver: _Sums, room: int) -> tuple[list[int], list[int]] | None:
     """The swap that fills ``taker`` most: (pieces it gives, pieces it gets).
 
     Tried are a move, one for one, two for one and one for two.
     """
-    single = sorted((lengths[i], (i,)) for i in giver)
-    double = sorted((lengths[i] + lengths[j], (i, j)) for k, i in enumerate(giver) for j in giver[:k])
-    out = [(0, ()), *((lengths[i], (i,)) for i in taker)]
-    pairs = [(lengths[i] + lengths[j], (i, j)) for k, i in enumerate(taker) for j in taker[:k]]
     best, found = 0, None
-    for given, offers in ((out, single), (out, double), (pairs, single)):
-        sizes = [size for size, _ in offers]
+    out, (single, double) = [(0, ()), *taker.single], giver.sizes
+    for given, sizes, offers in ((out, single, giver.single), (out, double, giver.double), (taker.double, single, giver.single)):
         for size, pieces in given:
             at = bisect_right(sizes, size + room) - 1
             if at >= 0 and sizes[at] - size > best:
                 best, found = sizes[at] - size, (list(pieces), list(offers[at][1]))
+                if best == room:
+                    return found
     return found
 
 
@@ -170,6 +177,7 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     fill = [sum(lengths[i] for i in b) for b in bins]
     open_bins = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: -fill[k])
     free = sum(capacity - fill[k] for k in open_bins)
+    sums = {k: _Sums(bins[k], lengths) for k in open_bins} if free >= capacity else {}
     while free >= capacity and len(open_bins) > 1:
         giver = open_bins.pop()
         before = -1
@@ -177,12 +185,13 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
             before = fill[giver]
             for taker in open_bins:
                 while fill[giver] and fill[giver] <= fill[taker] < capacity:
-                    swap = _exchange(bins[taker], bins[giver], lengths, capacity - fill[taker])
+                    swap = _exchange(sums[taker], sums[giver], capacity - fill[taker])
                     if swap is None:
                         break
                     given, got = swap
                     bins[taker] = [i for i in bins[taker] if i not in given] + got
                     bins[giver] = [i for i in bins[giver] if i not in got] + given
+                    sums[taker], sums[giver] = _Sums(bins[taker], lengths), _Sums(bins[giver], lengths)
                     moved = sum(lengths[i] for i in got) - sum(lengths[i] for i in given)
                     fill[taker] += moved
                     fill[giver] -= moved
@@ -195,14 +204,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; all other columns pass
-    through, but ``sequence_id``, ``offset`` and ``sequence_fill`` are replaced.
-    Repeated rows are packed once each. No pieces give no rows.
+    through, but ``sequence_id`` and ``offset`` are replaced. Repeated rows are packed once
+    each. No pieces give no rows. Only lengths take part in the rounds; what else a piece
+    holds, such as its tokens, is stored once and meets its place at the end.
     """
     spark = pieces.sparkSession
     folder = run_folder(spark, "packing")
-    own = ["sequence_id", "offset", "sequence_fill"]
-    rest = write_snapshot(pieces.drop(*own), folder)
-    schema = T.StructType([*rest.schema.fields, *(T.StructField(c, T.LongType()) for c in own)])
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("key"))
+    whole = write_snapshot(whole, folder, compression="zstd")
+    rest = whole.select("key", "piece.length")
     count, round_no, done = rest.count(), 0, []
 
     def place(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
@@ -213,22 +223,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
             numbers[0, members] = (key[0].as_py() << 24) + k
             numbers[1, members] = np.cumsum(sizes) - sizes
             numbers[2, members] = sizes.sum()
-        for name, column in zip(own, numbers):
-            table = table.append_column(name, pa.array(column))
-        return table.select(schema.names)
+        return pa.table([table.column("key"), table.column("length").cast(pa.int64()), *map(pa.array, numbers)], ["key", "length", "sequence_id", "offset", "fill"])
 
     while True:
         groups = max(1, math.ceil(count / group_pieces))
-        group = (F.monotonically_increasing_id() % groups).alias("packing_group")
-        placed = rest.groupBy(group).applyInArrow(place, schema)
+        # Groups are small in bytes but take long, so each gets a task of its own.
+        dealt = rest.withColumn("packing_group", F.col("key") % groups).repartition(groups, "packing_group")
+        placed = dealt.groupBy("packing_group").applyInArrow(place, "key long, length long, sequence_id long, offset long, fill long")
         placed = placed.withColumn("sequence_id", F.col("sequence_id") + F.lit(round_no << 56))
         placed = write_snapshot(placed, folder)
-        underfull = placed.where(F.col("sequence_fill") < capacity)
+        underfull = placed.where(F.col("fill") < capacity)
         left = underfull.count()
         if groups == 1 or left > 0.9 * count:
-            return reduce(DataFrame.unionByName, [*done, placed]).drop("sequence_fill")
-        done.append(placed.where(F.col("sequence_fill") == capacity))
-        rest, count, round_no = underfull.drop(*own), left, round_no + 1
+            places = reduce(DataFrame.unionByName, [*done, placed]).select("key", "sequence_id", "offset")
+            return whole.join(places, "key").select("piece.*", "sequence_id", "offset")
+        done.append(placed.where(F.col("fill") == capacity))
+        rest, count, round_no = underfull.select("key", "length"), left, round_no + 1
 
 
 def sequences(packed: DataFrame) -> DataFrame:
