@@ -32,12 +32,13 @@ from fleetpulse.session import run_folder
 from fleetpulse.sources.store import write_snapshot
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 16, 4
+# Texts with a similarity of 0.8 share a band with a chance of 0.998, those with 0.4 with one of 0.08.
+BANDS, BAND_ROWS = 20, 6
 COMPONENTS = BANDS * BAND_ROWS
 # With so many points per component on average, under one bag in 100 lacks one and is redone.
 _POINTS = COMPONENTS * (np.log(COMPONENTS) + 5)
 _PAIRS_PER_MEMBER = 16
-_NAMED = 8
+_NAMED = 2
 
 
 def _bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,10 +109,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
             for k in range(BAND_ROWS):
                 key = arrays.mix(key * np.uint64(31) + found[:, :, k])
-            has = np.flatnonzero(np.bincount(rows, minlength=n))
+            total = np.bincount(rows, minlength=n)
+            has = np.flatnonzero(total)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(has) + 1) * BANDS, pa.int32()), pa.array(key[has].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(has + row)), *(pa.array(s[has].view(np.int64)) for s in sums), bands], ["id", "bag_a", "bag_b", "bands"]
+                [batch.column(0).take(pa.array(has + row)), *(pa.array(s[has].view(np.int64)) for s in (*sums, total)), bands], ["id", "bag_a", "bag_b", "weight", "bands"]
             )
 
 
@@ -137,29 +139,32 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _candidate_pairs(members: DataFrame, names: int) -> tuple[DataFrame, DataFrame]:
+def _candidate_pairs(members: DataFrame, names: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare now, and the members of bands that need another round.
 
     A large band names ``names`` of its texts.
 
-    ``members`` has ``bucket``, ``id``, ``meets`` and ``part``, what ``id`` is linked to.
+    ``members`` has ``bucket``, ``id``, ``weight``, ``meets`` and ``part``, what ``id`` is linked to.
+    Bags whose weights differ too much can't reach ``threshold``, so they form no pair.
     """
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("part_size"))
     sizes = parts.groupBy("bucket").agg(F.sum("part_size").alias("n"), F.sum(F.col("part_size") * F.col("part_size")).alias("linked"), F.count("*").alias("parts"), F.max(F.struct("part_size", "part"))["part"].alias("main"))
     few = F.col("n") * F.col("n") - F.col("linked") <= 2 * _PAIRS_PER_MEMBER * F.col("n")
     members = members.join(sizes.where("parts > 1").select("bucket", "main", few.alias("few")), "bucket")
     pair = (F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    other = members.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
+    alike = (F.col("part") != F.col("other_part")) & (F.least("weight", "other_weight") >= threshold * F.greatest("weight", "other_weight"))
+    as_other = (F.col("id").alias("other"), F.col("part").alias("other_part"), F.col("weight").alias("other_weight"))
+    other = members.select("bucket", *as_other)
     # The largest part is linked already, so only what stands outside it looks for others.
-    last = members.where("few AND part != main").join(other, "bucket").where("part != other_part").select(*pair)
+    last = members.where("few AND part != main").join(other, "bucket").where(alike).select(*pair)
 
     # The smallest parts first: what meets most others when nothing is linked yet, later what is left over.
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("part_size", F.desc("meets"), "id"))
     named = members.where("NOT few").join(parts, ["bucket", "part"]).withColumn("rank", rank).where(F.col("rank") <= names)
-    named = named.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
-    pairs = members.where("NOT few").join(named, "bucket").where("part != other_part").select(*pair)
+    named = named.select("bucket", *as_other)
+    pairs = members.where("NOT few").join(named, "bucket").where(alike).select(*pair)
     rest = members.where("NOT few").join(named.select("bucket", F.col("other").alias("id")), ["bucket", "id"], "left_anti")
-    return last.unionAll(pairs).distinct(), rest.select("bucket", "id", "meets")
+    return last.unionAll(pairs).distinct(), rest.select("bucket", "id", "weight", "meets")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,11 +178,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     folder = run_folder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signed = write_snapshot(texts.mapInArrow(_sign, f"id {kind}, bag_a long, bag_b long, bands array<long>"), folder)
-    equal = signed.groupBy("bag_a", "bag_b").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    signed = write_snapshot(texts.mapInArrow(_sign, f"id {kind}, bag_a long, bag_b long, weight long, bands array<long>"), folder)
+    equal = signed.groupBy("bag_a", "bag_b").agg(F.min("id").alias("first"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
     equal = write_snapshot(equal, folder)
 
-    members = equal.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    members = equal.select(F.col("first").alias("id"), "weight", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = write_snapshot(members.join(shared, "bucket"), folder)
     meets = members.groupBy("id").agg(F.sum("size").alias("meets"))
@@ -192,7 +197,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
             placed = members.withColumn("part", F.col("id"))
         else:
             placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-        pairs, members = _candidate_pairs(write_snapshot(placed, folder), names)
+        pairs, members = _candidate_pairs(write_snapshot(placed, folder), names, threshold)
         names *= 2
         pairs = write_snapshot(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), folder)
         with_bags = pairs.join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")

@@ -1,6 +1,7 @@
 """The text operators against plain Python versions, on small rows made up for the test."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,23 @@ def test_near_duplicates_form_classes(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_equal_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    texts = {}
+    for group in range(12):
+        words = prose(100 + group, rng.choice((6, 40, 150))).split()
+        for copy in range(10):
+            changed = [rng.choice(words) if rng.random() < copy / 150 else w for w in words]
+            texts[group * 100 + copy] = " ".join(changed[: rng.choice((len(words), len(words) - 3))])
+    bags = {i: Counter(tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)) for i, t in texts.items() if len(t.split()) > 4}
+    links = [(a, b) for a in bags for b in bags if a < b and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = {r.doc_id: r.class_id for r in found.collect()}
+    assert len(links) > 100 and sum(found[a] == found[b] for a, b in links) >= 0.98 * len(links)
+    linked = {i for pair in links for i in pair}
+    assert all(found[i] == i for i in bags if i not in linked)
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(0)
     found = []
