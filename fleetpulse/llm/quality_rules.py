@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BUCKETS = 1 << 15
+MIN_BUCKETS = 1 << 15
 MIN_SCORE = -0.16
-TRUSTED_TEXTS = 20_000
 _SPACE = r"[\x20\x09-\x0D]"
 _SYMBOLS = "#*$%&|<>"
 
@@ -71,7 +70,13 @@ def repeated_lines(text: Column) -> Column:
     return _bind(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
-def ngram_buckets(word_list: Column, buckets: int = BUCKETS) -> Column:
+def table_size(docs: DataFrame, text_col: str = "text") -> int:
+    """Buckets for the n-grams of ``docs``: a power of two that grows like a vocabulary, with the root of the text."""
+    characters = docs.agg(F.sum(F.length(text_col).cast("long"))).first()[0] or 0
+    return max(MIN_BUCKETS, 1 << (4 * math.isqrt(characters)).bit_length())
+
+
+def ngram_buckets(word_list: Column, buckets: int) -> Column:
     """Hash buckets of all words and all pairs of neighbouring words."""
     place = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
     single = lambda w: F.transform(w, lambda x: place(x))
@@ -80,34 +85,29 @@ def ngram_buckets(word_list: Column, buckets: int = BUCKETS) -> Column:
 
 
 def ratio_weights(
-    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, trusted: DataFrame, buckets: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> Column:
     """Per bucket, log of its share in trusted texts over its share in all of ``docs``.
 
     The result is a constant array column of ``buckets`` whole thousandths. Counts
-    cover every text. ``trusted`` holds the ids of good texts; of more than
-    ``TRUSTED_TEXTS``, those with the smallest id hashes count. Without trusted or
-    any texts all weights are zero.
+    cover every text, and every text whose id is in ``trusted`` counts as good. One
+    n-gram is added to what a bucket has and to what it should have by its share in all
+    texts, so rare n-grams weigh little. Without trusted or any texts all weights are zero.
     """
     chosen = trusted.select(F.col(id_col).alias("trusted_id")).distinct().where("trusted_id is not null")
-    chosen = chosen.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_TEXTS)
     texts = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
-    flagged = texts.join(F.broadcast(chosen), F.col("own_id") == F.col("trusted_id"), "left")
+    flagged = texts.join(chosen, F.col("own_id") == F.col("trusted_id"), "left")
     grams = flagged.select("trusted_id", F.explode(ngram_buckets(words(F.col("own_text")), buckets)).alias("bucket"))
     counted = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted_id").alias("good")).collect()
-    raw_total, good_total = (sum(row[k] for row in counted) + buckets for k in ("raw", "good"))
-    raw, good = [1] * buckets, [1] * buckets
-    for row in counted:
-        raw[row.bucket] += row.raw
-        good[row.bucket] += row.good
-    ratio = lambda g, r: g / good_total * raw_total / r
+    raw_total, good_total = (sum(row[k] for row in counted) for k in ("raw", "good"))
     weights = [0] * buckets
-    if good_total > buckets:
-        weights = [round(1000 * math.log(ratio(g, r))) for g, r in zip(good, raw)]
+    if good_total:
+        for row in counted:
+            weights[row.bucket] = round(1000 * math.log((row.good + 1) / (row.raw * good_total / raw_total + 1)))
     return F.split(F.lit(",".join(map(str, weights))), ",").cast("array<int>")
 
 
-def score(word_list: Column, weights: Column, buckets: int = BUCKETS) -> Column:
+def score(word_list: Column, weights: Column, buckets: int) -> Column:
     """Mean log-likelihood ratio of a text's n-grams; 0 for a text without words."""
     total = lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda a, x: a + F.get(weights, x))
     return _bind(
@@ -126,7 +126,8 @@ def judge(
     least ``min_score``. Null and empty texts have no words and fail. Repeated rows
     are judged alike; other columns pass through.
     """
-    weights = ratio_weights(docs, trusted, id_col=id_col, text_col=text_col)
+    buckets = table_size(docs, text_col)
+    weights = ratio_weights(docs, trusted, buckets, id_col=id_col, text_col=text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     without = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
     measured = _bind(
@@ -137,7 +138,7 @@ def judge(
             (F.length(text) - without(_SYMBOLS)).alias("n_symbols"),
             repeated_lines(text).alias("n_dup_lines"),
             repeated_words(w).alias("n_repeat_words"),
-            score(w, weights).alias("score"),
+            score(w, weights, buckets).alias("score"),
         ),
     )
 

@@ -170,6 +170,12 @@ def test_quality_rules_count_and_judge(docs, none):
     assert quality_rules.judge(none, docs).count() == 0
 
 
+def test_ngram_table_grows_with_the_text(spark, none):
+    assert quality_rules.table_size(none) == quality_rules.MIN_BUCKETS
+    long = spark.range(100).selectExpr("repeat('x', 1000000) AS text")
+    assert quality_rules.table_size(long) == 2 * quality_rules.MIN_BUCKETS
+
+
 def test_benchmark_phrases(spark, docs, none):
     phrase = " ".join(TEXTS[9].split()[100:120]).upper()
     bench = spark.createDataFrame([(1, phrase), (2, "one two"), (3, None), (4, "absent words")], "item_id long, text string")
