@@ -248,9 +248,8 @@ def lookup_devices(dev: DataFrame, ids: list[str]) -> DataFrame:
     """Registry rows for requested ids (exact match), marking ids not registered."""
     spark = dev.sparkSession
     wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "requested_id string")
-    d = wanted.join(dev.withColumnRenamed("atm_id", "requested_id"), "requested_id", "left").withColumn(
-        "found", F.col("created_at").isNotNull()
-    )
+    known = dev.withColumnRenamed("atm_id", "requested_id").withColumn("found", F.lit(True))
+    d = wanted.join(known, "requested_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
     return d.select(
         "requested_id", "found", "name", "location_address", "region", "model", "manufacturer", "status", "created_at", "updated_at"
     )
