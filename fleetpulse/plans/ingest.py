@@ -39,7 +39,9 @@ def ingest_batch(payloads: DataFrame, dev: DataFrame, stored: DataFrame, out: st
     before = stored.select(*READING_COLUMNS)
     if previous is not None:
         before = before.unionByName(previous.where(F.col("batch") != batch).select(*READING_COLUMNS))
-    accepted, rejects = ingest.accept_payloads(payloads, dev, before)
+    typed = write_once(pl.typed_payloads(payloads), f"{out}/work/typed", batch)
+    judged = write_once(ingest.judge_payloads(typed, dev, before), f"{out}/work/judged", batch)
+    accepted, rejects = ingest.split_judged(judged)
     accepted = write_once(with_date(accepted), store, batch, ["date"]).drop("date")
     rejects = write_once(rejects, f"{out}/quarantine", batch)
     write_once(ingest.ingest_report(accepted, rejects), f"{out}/report", batch)
@@ -53,9 +55,10 @@ def telemetry_ingest_batch(spark: SparkSession, root: str, out: str | None = Non
     return accepted
 
 
-def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+def ingest_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "ingest_report")
     accepted, rejects = ingest.accept_payloads(
-        read_table(spark, root, "telemetry_payloads"), registry(spark, root), readings(spark, root)
+        read_table(spark, root, "telemetry_payloads"), registry(spark, root), readings(spark, root), f"{out}/work"
     )
     return ingest.ingest_report(accepted, rejects)
 
