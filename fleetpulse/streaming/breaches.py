@@ -86,7 +86,7 @@ def _end(key: tuple, memory: dict) -> list[tuple]:
     return _judge(key, memory) + [row for alert in list(memory["open"]) for row in _finished(key, memory, alert)]
 
 
-def sustained_breaches_stream(spark: SparkSession, root: str, delay: str = "10 minutes", out: str | None = None, max_files: int = 1) -> DataFrame:
+def sustained_breaches_stream(spark: SparkSession, root: str, delay: str = "10 minutes", out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Episodes in which a monitoring condition held for its hold time, one row each.
 
     An episode reaches the sink when it ends. The result also has those that are still open.
