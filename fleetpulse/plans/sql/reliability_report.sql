@@ -6,17 +6,17 @@ s AS (
     FROM r
 ),
 outage AS (
-    SELECT atm_id, run, (epoch_us(coalesce(max(until), max(time))) - epoch_us(min(time))) / 3600e6 AS hours
+    SELECT atm_id, run, epoch_us(coalesce(max(until), max(time))) - epoch_us(min(time)) AS micros
     FROM s WHERE status <> 'online' GROUP BY atm_id, run
 ),
-o AS (SELECT atm_id, count(*) AS outages, sum(hours) AS down FROM outage GROUP BY atm_id),
-k AS (SELECT atm_id, (epoch_us(max(time)) - epoch_us(min(time))) / 3600e6 AS known FROM r GROUP BY atm_id),
+o AS (SELECT atm_id, count(*) AS outages, sum(micros) AS down FROM outage GROUP BY atm_id),
+k AS (SELECT atm_id, epoch_us(max(time)) - epoch_us(min(time)) AS known FROM r GROUP BY atm_id),
 d AS (
     SELECT coalesce(nullif(region, ''), 'Unknown') AS region, coalesce(nullif(manufacturer, ''), 'Unknown') AS manufacturer,
            coalesce(nullif(model, ''), 'Unknown') AS model, coalesce(outages, 0) AS outages, coalesce(down, 0) AS down, coalesce(known, 0) AS known
     FROM atm_registry LEFT JOIN o USING (atm_id) LEFT JOIN k USING (atm_id)
 )
 SELECT CAST(3 - grouping(region) - grouping(manufacturer) - grouping(model) AS INTEGER) AS level, region, manufacturer, model,
-       count(*) AS machines, CAST(sum(outages) AS BIGINT) AS outages, sum(down) AS downtime_hours,
-       100 * (sum(known) - sum(down)) / nullif(sum(known), 0) AS availability, sum(down) / nullif(sum(outages), 0) AS mean_outage_hours
+       count(*) AS machines, CAST(sum(outages) AS BIGINT) AS outages, sum(down) / 3600e6 AS downtime_hours,
+       100 * (sum(known) - sum(down)) / nullif(sum(known), 0) AS availability, sum(down) / 3600e6 / nullif(sum(outages), 0) AS mean_outage_hours
 FROM d GROUP BY ROLLUP (region, manufacturer, model)
