@@ -1,10 +1,10 @@
 """Extracts the main text of web pages.
 
-A page is read as lines, one for each block of text. Lines inside an article are
-kept and lines inside menus, adverts and the like dropped. Pages without an article
-leave lines that the markup doesn't settle. For these, the page is compared with the
-page of the same host whose URL is nearest: both were filled into one template, so
-lines in their longest common subsequence belong to the template and are deleted.
+A page is read as lines, one for each block of text, and compared with the page of the
+same host whose URL is nearest: both were filled into one template, so lines in their
+longest common subsequence belong to the template and are deleted. The markup then
+checks this: lines inside an article stay even if two articles share them, and lines
+inside menus, adverts and the like go even if no other page has them.
 Copies of a page tell nothing about its template: pages of a host whose lines outside
 menus and the like are equal count as one, at the first of their URLs.
 """
@@ -15,7 +15,6 @@ import html
 import os
 import re
 import uuid
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -110,29 +109,33 @@ def lines(page: str) -> list[tuple[str, int]]:
     text.append(page[at:])
     end_line()
     best = max((inside for _, inside, aside in found if not aside), default=0)
-    return [(line, DROP if aside or inside < best else KEEP if best else UNSURE) for line, inside, aside in found]
+    return [(line, DROP if aside or inside < best else KEEP if best == 2 else UNSURE) for line, inside, aside in found]
 
 
 def shared_lines(own: list[int], other: list[int]) -> list[int]:
-    """Places in ``own`` of a longest common subsequence of both lists."""
-    places = defaultdict(list)
+    """Places in ``own`` of a longest common subsequence of both lists.
+
+    Bit k of a row is 0 if the subsequence grows with line k of ``other``, so that a
+    line of ``own`` costs a few operations on whole numbers, however often it repeats.
+    """
+    places: dict[int, int] = defaultdict(int)
     for k, line in enumerate(other):
-        places[line].append(k)
-    ends: list[int] = []
-    nodes: list[tuple[int, tuple | None]] = []
-    for i, line in enumerate(own):
-        for k in reversed(places.get(line, ())):
-            at = bisect_left(ends, k)
-            node = (i, nodes[at - 1] if at else None)
-            if at == len(ends):
-                ends.append(k)
-                nodes.append(node)
-            else:
-                ends[at], nodes[at] = k, node
-    found, node = [], nodes[-1] if nodes else None
-    while node:
-        found.append(node[0])
-        node = node[1]
+        places[line] |= 1 << k
+    full = (1 << len(other)) - 1
+    rows = [full]
+    for line in own:
+        row = rows[-1]
+        equal = row & places.get(line, 0)
+        rows.append((row + equal | row - equal) & full)
+    found, i, k = [], len(own), len(other) - 1
+    while i and k >= 0:
+        if rows[i] >> k & 1:
+            k -= 1
+            continue
+        i -= 1
+        if rows[i] >> k & 1:
+            found.append(i)
+            k -= 1
     return found[::-1]
 
 
@@ -166,7 +169,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             near = max(page["near"], key=lambda x: (len(os.path.commonprefix([x["path"], page["path"]])), x["path"], x["page_key"]))
             found.append(shared_lines(page["open"], near["hashes"]))
-        yield pa.RecordBatch.from_arrays([batch.column("lines"), pa.array(found, pa.list_(pa.int32()))], ["lines", "shared"])
+        yield pa.RecordBatch.from_arrays([batch.column("lines"), pa.array(found, pa.list_(pa.int32())), batch.column("unsure")], ["lines", "shared", "unsure"])
 
 
 def _in_url_order(pages: DataFrame, folder: str) -> DataFrame:
@@ -192,7 +195,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     folder = run_folder(pages.sparkSession, "main-text")
     named = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
     kind = named.schema["id"].dataType.simpleString()
-    read = write_snapshot(named.mapInArrow(_read, f"id {kind}, url string, {_PAGE}"), folder)
+    read = write_snapshot(named.mapInArrow(_read, f"id {kind}, url string, {_PAGE}"), folder, compression="zstd")
     unsure = F.array_contains("kinds", UNSURE)
 
     url = F.coalesce("url", F.lit(""))
@@ -202,14 +205,17 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     first = F.min(F.struct(part(2).alias("path"), "key", open_lines.alias("open"), "hashes"))
     distinct = read.groupBy("host", "lines").agg(first.alias("first"), F.max(unsure).alias("unsure"))
     placed = _in_url_order(distinct.select("host", "lines", "first.*", "unsure"), folder)
-    other = placed.select("place", F.col("host").alias("near_host"), F.struct("path", F.col("key").alias("page_key"), "hashes").alias("near"))
-    sought = placed.where("unsure").select("lines", "path", "open", "host", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"))
-    near = sought.join(other, "place").where("host = near_host")
-    near = near.groupBy("lines").agg(F.first("path").alias("path"), F.first("open").alias("open"), F.collect_list("near").alias("near"))
-    shared = near.mapInArrow(_difference, "lines long, shared array<int>")
-
-    settled = read.where(~unsure).withColumn("shared", F.array().cast("array<int>"))
-    compared = read.where(unsure).join(shared, "lines", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<int>")))
-    both = settled.unionByName(compared)
-    stays = F.filter(F.filter("texts", lambda line: line.isNotNull()), lambda _, k: ~F.array_contains("shared", k))
-    return both.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(stays, "\n\n").alias("text"))
+    beside = F.struct("host", "path", F.col("key").alias("page_key"), "hashes")
+    near = placed.select("place", "host", "lines", "path", "open", "unsure")
+    for name, step in (("before", 1), ("after", -1)):
+        near = near.join(placed.select((F.col("place") + step).alias("place"), beside.alias(name)), "place", "left")
+    near = near.withColumn("near", F.filter(F.array("before", "after"), lambda page: page["host"] == F.col("host"))).where("size(near) > 0")
+    shared = near.select("lines", "path", "open", "near", "unsure").mapInArrow(_difference, "lines long, shared array<int>, unsure boolean")
+
+    # Where an article holds all lines of a page, none is deleted: only the other pages have to meet their shared lines.
+    cuts = write_snapshot(shared.where("unsure AND size(shared) > 0").select("lines", "shared"), folder)
+    compared = read.join(cuts, "lines", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<int>")))
+    marked = F.filter(F.arrays_zip("texts", "kinds"), lambda line: line["kinds"] != DROP)
+    stays = F.filter(marked, lambda line, k: (line["kinds"] == KEEP) | ~F.array_contains("shared", k))
+    text = F.array_join(F.transform(stays, lambda line: line["texts"]), "\n\n")
+    return compared.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))

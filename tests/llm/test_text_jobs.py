@@ -264,3 +264,24 @@ def test_main_text_of_copied_pages(spark):
     found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     alone = "Top line\n\nAlone\n\nBottom line"
     assert found == {1: "First", 2: "First", 3: "First", 4: "Second", 5: alone, 6: alone}
+
+
+def test_template_lines_go_and_article_lines_stay(spark):
+    inside = "<main><p>Share this page</p><p>{}</p><p>Ask us</p></main>"
+    article = "<article><p>In short</p><p>{}</p></article>"
+    rows = [(k, f"http://{host}/{k}", page.format(f"Text {k}")) for k, (host, page) in enumerate([("a", inside), ("a", inside), ("b", article), ("b", article)])]
+    found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "Text 0", 1: "Text 1", 2: "In short\n\nText 2", 3: "In short\n\nText 3"}
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(2)
+    for _ in range(300):
+        own, other = ([rng.randint(0, 4) for _ in range(rng.randint(0, 12))] for _ in range(2))
+        best = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
+        for i, a in enumerate(own):
+            for k, b in enumerate(other):
+                best[i + 1][k + 1] = best[i][k] + 1 if a == b else max(best[i][k + 1], best[i + 1][k])
+        found, rest = main_text.shared_lines(own, other), iter(other)
+        assert len(found) == best[-1][-1] and all(own[i] in rest for i in found)
+    assert main_text.shared_lines([7] * 4000, [7] * 4000) == list(range(4000))
