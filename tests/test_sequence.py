@@ -1,11 +1,13 @@
 """The bucketed sequence helpers agree with plain per-key windows."""
 
 import datetime as dt
+import inspect
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import sequence
 from fleetpulse.functions.columns import MICROS_PER_HOUR
 from fleetpulse.functions.sequence import global_index, with_neighbour, with_running, with_running_max
 
@@ -53,3 +55,9 @@ def test_global_index_is_a_dense_order(spark):
     got = global_index(df, "time", ["atm_id"], bucket_micros=MICROS_PER_HOUR)
     want = df.withColumn("row_index", F.row_number().over(Window.orderBy("time", "atm_id")) - 1)
     assert sorted(got.select("atm_id", "time", "row_index").collect()) == sorted(want.select("atm_id", "time", "row_index").collect())
+
+
+def test_a_bucket_holds_a_day():
+    # Machines report a few times an hour: shorter buckets would have nearly as many edges as readings.
+    for helper in (sequence.with_neighbour, sequence.with_running, sequence.with_running_max):
+        assert inspect.signature(helper).parameters["bucket_micros"].default == sequence.MICROS_PER_DAY
