@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -86,3 +87,13 @@ def test_retraining_promotes_the_better_model(spark, tmp_path):
     assert current.roc_auc == new.roc_auc and current.promoted and not new.promoted
     model, scaler, version = prediction.load_latest(spark, models)
     assert version == 2 and scaler.count() == len(FEATURES) and mdl.importances(model).count() == len(FEATURES)
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    # Two fits wait for each other, which fails if one must end before the next begins.
+    together = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(mdl, "fit", lambda train, params: together.wait())
+    monkeypatch.setattr(mdl, "probabilities", lambda model, valid: valid)
+    monkeypatch.setattr(mdl, "roc_auc", lambda scored: 0.75)
+    rows = mdl.cross_validate(_samples(spark, 1500), 5).collect()
+    assert [(r.fold, r.train_rows, r.valid_rows, r.auc) for r in rows] == [(k, 300 * k, 300, 0.75) for k in range(1, 5)]
