@@ -97,3 +97,12 @@ def test_folds_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(mdl, "roc_auc", lambda scored: 0.75)
     rows = mdl.cross_validate(_samples(spark, 1500), 5).collect()
     assert [(r.fold, r.train_rows, r.valid_rows, r.auc) for r in rows] == [(k, 300 * k, 300, 0.75) for k in range(1, 5)]
+
+
+def test_training_head_is_the_train_split(spark):
+    samples = _samples(spark, 203).withColumn("time", F.timestamp_seconds(F.floor(F.col("row_index") / 7) * 40000)).drop("row_index")
+    keys = lambda d: {(r.atm_id, r.time) for r in d.select("atm_id", "time").collect()}
+    for fraction in (0.0, 0.5, 0.8, 1.0):
+        wanted = keys(fx.time_split(samples, fraction).where("split = 'train'"))
+        head = fx.training_head(samples, fraction)
+        assert head.count() == len(wanted) and keys(head) == wanted
