@@ -111,6 +111,17 @@ def test_passages_tie_documents(docs, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_part_of_a_passage_hides_no_full_copy(spark):
+    # Of each passage two documents hold 48 words, one from either end, and two later ones hold all 60.
+    rows = []
+    for k in range(0, 120, 4):
+        words = prose(100 + k, 60).split()
+        held = (words[:48], words[12:], words, words)
+        rows += [(k + i, f"{prose(1000 + k + i, 40)} {' '.join(part)} {prose(2000 + k + i, 40)}") for i, part in enumerate(held)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.other_id) for r in found.collect()} == {(k + 3, k + 2) for k in range(0, 120, 4)}
+
+
 def test_every_passage_keeps_a_place():
     # Places of two documents in a long chain, less than 20 words apart.
     at = np.cumsum(np.random.default_rng(5).integers(1, 20, 200))
